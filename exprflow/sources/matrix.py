@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exprflow.functions.columns import is_valid_count
+from exprflow.operators.counts import SAMPLE_KEY
+from exprflow.operators.normalization import QcLimits, normalize_keyed
+
 SAMPLE_PREFIX = "GSM"
 MAX_PIVOT_COLUMNS = 10_000
 
@@ -59,3 +63,20 @@ def to_matrix(counts: DataFrame, samples: list[str] | None = None,
     grouped = counts.groupBy(*row_keys)
     pivoted = grouped.pivot("sample_id", samples) if samples is not None else grouped.pivot("sample_id")
     return pivoted.agg(F.max("raw_count"))
+
+
+def normalize_matrix(matrix: DataFrame, sample_cols: list[str] | None = None,
+                     limits: QcLimits = QcLimits(), sample_prefix: str = SAMPLE_PREFIX) -> DataFrame:
+    """Melt a wide matrix and normalize every sample column as one upload.
+
+    Only columns starting with ``sample_prefix`` (case-sensitive) are samples;
+    a matrix without one is an error. NULL, non-finite and negative cells are
+    dropped before the totals. Returns ``gene_id, sample_id, raw_count, tpm,
+    log2_tpm_plus1, qc_pass, qc_fail_reason``.
+    """
+    cols = sample_columns(matrix, sample_prefix) if sample_cols is None else sample_cols
+    long = melt_matrix(matrix, cols).where(is_valid_count("raw_count"))
+    keyed = long.withColumn(SAMPLE_KEY, F.col("sample_id")).repartition(SAMPLE_KEY)
+    normalized = normalize_keyed(keyed, limits, upload_keys=(SAMPLE_KEY, "sample_id"))
+    return normalized.select("gene_id", "sample_id", "raw_count", "tpm", "log2_tpm_plus1",
+                             "qc_pass", "qc_fail_reason")
