@@ -46,6 +46,22 @@ def sample_coverage(counts: DataFrame, sheet: DataFrame) -> DataFrame:
                     .otherwise(F.lit("expression_counts")).alias("missing_from")))
 
 
+def qc_coverage(counts: DataFrame, sample_qc: DataFrame) -> DataFrame:
+    """Uploads present in only one of the count table and the per-upload QC table.
+
+    An upload whose every count is unusable has no QC row and is listed as
+    missing from ``sample_qc``; a QC row without counts is listed as missing
+    from ``expression_counts``.
+    """
+    keys = ["sample_id", "loaded_at"]
+    uploads = counts.select(*keys, F.lit(True).alias("_counted")).distinct()
+    checked = sample_qc.select(*keys, F.lit(True).alias("_checked")).distinct()
+    both = uploads.join(checked, on=keys, how="full_outer")
+    return (both.where(F.col("_counted").isNull() | F.col("_checked").isNull())
+            .select(*keys, F.when(F.col("_checked").isNull(), F.lit("sample_qc"))
+                    .otherwise(F.lit("expression_counts")).alias("missing_from")))
+
+
 def duplicate_keys(counts: DataFrame) -> DataFrame:
     """Cleaned (gene, sample) keys held by more than one count row."""
     df = by_sample(counts.where(F.col("gene_id").isNotNull()))

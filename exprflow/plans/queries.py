@@ -32,6 +32,8 @@ from exprflow.operators import staging as stg
 from exprflow.plans import pipelines as pipe
 from exprflow.sources import series_matrix as sm
 from exprflow.sources import tables as tb
+from exprflow.sources.matrix import to_matrix
+from exprflow.sources.snapshots import SnapshotStore
 
 
 def _counts(spark, d):
@@ -182,6 +184,11 @@ def audit_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.audit_normalization(norm.with_upload_totals(keyed))
 
 
+def qc_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads in the counts without a QC verdict (all cells unusable), and the reverse."""
+    return inv.qc_coverage(_counts(spark, tables_dir), _verdict(spark, tables_dir))
+
+
 def audit_sample_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples found in only one of the counts and the sample sheet."""
     return inv.sample_coverage(_counts(spark, tables_dir), _sheet(spark, tables_dir))
@@ -238,11 +245,10 @@ def refresh_staging_incremental(spark: SparkSession, tables_dir: str) -> DataFra
     root = f"{_work(spark, 'staging')}/staged"
     pipe.run_incremental_staging(spark, _counts(spark, tables_dir), root,
                                  _limits(spark, tables_dir), batches_per_run=CATCH_UP_BATCHES)
-    from exprflow.sources.snapshots import SnapshotStore
     return SnapshotStore(spark, root).read()
 
 
-CATCH_UP_BATCHES = 32
+CATCH_UP_BATCHES = 64
 
 
 def duplicate_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,7 +475,6 @@ def series_sample_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_count_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed counts as a wide gene-by-sample matrix, one row per series gene line."""
     counts, _, _ = pipe.ingest_series(_lines(spark, tables_dir))
-    from exprflow.sources.matrix import to_matrix
     return to_matrix(counts, row_keys=("series", "row_no", "gene_id"))
 
 

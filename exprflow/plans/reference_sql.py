@@ -623,3 +623,11 @@ SELECT gene_id, sample_id, raw_count, tpm, log2_tpm_plus1, qc_pass, qc_fail_reas
 FROM (SELECT *, row_number() OVER (PARTITION BY gene_id, sample_id ORDER BY """ + _WINNER_ORDER + """) AS rn
       FROM cleaned)
 WHERE rn = 1"""
+
+QC_COVERAGE = "WITH" + _VERDICT + """,
+uploads AS (SELECT DISTINCT sample_id, loaded_at FROM expression_counts)
+SELECT u.sample_id, u.loaded_at, 'sample_qc' AS missing_from
+FROM uploads u ANTI JOIN verdict v USING (sample_id, loaded_at)
+UNION ALL
+SELECT v.sample_id, v.loaded_at, 'expression_counts'
+FROM verdict v ANTI JOIN uploads u USING (sample_id, loaded_at)"""

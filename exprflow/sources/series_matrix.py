@@ -40,7 +40,7 @@ def series_lines_from_files(spark: SparkSession, paths) -> DataFrame:
     into numbered lines; invalid UTF-8 is replaced. Scale comes from the
     number of files; each file must fit in one string.
     """
-    raw = (spark.read.option("wholetext", True).text(paths)
+    raw = (spark.read.text(paths, wholetext=True)
            .select(F.col("_metadata.file_name").alias("file_name"),
                    F.make_valid_utf8(F.col("value")).alias("value")))
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
