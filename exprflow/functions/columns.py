@@ -168,6 +168,12 @@ def expression_class(c: str | Column = "mean_tpm") -> Column:
     )
 
 
+def fold_change(case_mean: str | Column = "mean_log2tpm_tumor",
+                control_mean: str | Column = "mean_log2tpm_normal") -> Column:
+    """Case mean minus control mean of log expression (a difference of mean logs)."""
+    return _col(case_mean) - _col(control_mean)
+
+
 def change_direction(c: str | Column = "log2_fold_change", threshold: float = 0.5) -> Column:
     """UP above the threshold, DOWN below its negative, else UNCHANGED."""
     x = _col(c)

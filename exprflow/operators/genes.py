@@ -76,6 +76,15 @@ def expression_classes(stats: DataFrame, max_zero_fraction: float = SPARSE_LIMIT
             .agg(F.count(F.lit(1)).alias("n_genes"), F.avg("mean_tpm").alias("mean_tpm_avg")))
 
 
+def attach_gene_stats(measurements: DataFrame, per_gene: DataFrame) -> DataFrame:
+    """Add each gene's statistics to its measurements.
+
+    The per-gene side has one row per gene, bounded by the gene catalog, so it
+    is broadcast and the measurements keep their partitioning.
+    """
+    return measurements.join(F.broadcast(per_gene), on="gene_id", how="inner")
+
+
 def gene_expression(passing: DataFrame, stats: DataFrame | None = None,
                     max_zero_fraction: float = SPARSE_LIMIT) -> DataFrame:
     """Each passing measurement enriched with its gene's class, variability and flags.
@@ -92,7 +101,7 @@ def gene_expression(passing: DataFrame, stats: DataFrame | None = None,
         zero_fraction().alias("pct_zero_samples"),
     )
     return (
-        passing.join(F.broadcast(per_gene), on="gene_id", how="inner")
+        attach_gene_stats(passing, per_gene)
         .withColumn("is_mitochondrial", F.coalesce(is_mitochondrial("gene_id"), F.lit(False)))
         .select(*GENE_EXPRESSION_COLUMNS)
     )

@@ -23,7 +23,7 @@ from exprflow.functions.columns import (
     qc_fail_reason,
     qc_pass,
 )
-from exprflow.operators.counts import SAMPLE_KEY
+from exprflow.operators.counts import SAMPLE_KEY, by_sample
 
 UPLOAD_KEYS = [SAMPLE_KEY, "sample_id", "loaded_at"]
 
@@ -161,3 +161,37 @@ def sample_qc_verdict(valid: DataFrame, limits: QcLimits = QcLimits(),
                       keys=("sample_id", "loaded_at")) -> DataFrame:
     """Per-upload metrics with ``qc_pass`` and ``qc_fail_reason``."""
     return with_verdict(sample_qc_metrics(valid, keys), limits).select(*keys, *QC_COLUMNS[2:])
+
+
+def tpm(valid: DataFrame, gene_lengths: DataFrame | None = None,
+        default_length: float = DEFAULT_GENE_LENGTH) -> DataFrame:
+    """TPM and ``log2_tpm_plus1`` of every valid row within its upload.
+
+    Partitions by the cleaned sample id first when the input does not carry
+    it yet, so the per-upload window has its rows co-located.
+    """
+    keyed = valid if SAMPLE_KEY in valid.columns else by_sample(valid)
+    return with_upload_totals(keyed, gene_lengths, default_length).select(*TPM_COLUMNS)
+
+
+def attach_qc(measurements: DataFrame, sample_qc: DataFrame,
+              keys=("sample_id", "loaded_at")) -> DataFrame:
+    """Add each upload's ``qc_pass`` and ``qc_fail_reason`` to its measurements.
+
+    Failing uploads are flagged, not removed. The QC table has one row per
+    upload and grows with the data, so the join strategy is left to adaptive
+    execution (broadcast while small, shuffle join beyond).
+    """
+    keys = list(keys)
+    return measurements.join(sample_qc.select(*keys, "qc_pass", "qc_fail_reason"),
+                             on=keys, how="inner")
+
+
+def qc_summary(sample_qc: DataFrame) -> DataFrame:
+    """One row: passing uploads, all uploads and the pass percentage (0 when empty)."""
+    return sample_qc.agg(
+        F.count(F.when(F.col("qc_pass"), F.lit(1))).alias("n_pass"),
+        F.count(F.lit(1)).alias("n_total"),
+    ).select("n_pass", "n_total",
+             (F.lit(100.0) * F.col("n_pass") / F.greatest(F.col("n_total"), F.lit(1)))
+             .alias("pct_pass"))

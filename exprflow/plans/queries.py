@@ -137,12 +137,7 @@ def failing_samples_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def qc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: uploads passing, uploads in total, and the pass percentage."""
-    return _verdict(spark, tables_dir).agg(
-        F.count(F.when(F.col("qc_pass"), F.lit(1))).alias("n_pass"),
-        F.count(F.lit(1)).alias("n_total"),
-    ).select("n_pass", "n_total",
-             (F.lit(100.0) * F.col("n_pass") / F.greatest(F.col("n_total"), F.lit(1)))
-             .alias("pct_pass"))
+    return norm.qc_summary(_verdict(spark, tables_dir))
 
 
 def qc_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:

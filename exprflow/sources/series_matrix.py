@@ -48,6 +48,16 @@ def series_lines_from_files(spark: SparkSession, paths) -> DataFrame:
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
 
 
+def read_series_counts(spark: SparkSession, paths) -> DataFrame:
+    """Long numeric counts of every embedded table in the stored series files at ``paths``."""
+    return series_counts(annotate_lines(series_lines_from_files(spark, paths)))
+
+
+def read_series_attributes(spark: SparkSession, paths) -> DataFrame:
+    """Long sample attributes of the stored series files at ``paths``."""
+    return sample_attributes(annotate_lines(series_lines_from_files(spark, paths)))
+
+
 def _fields(text_col) -> F.Column:
     return F.split(text_col, "\t")
 

@@ -123,3 +123,23 @@ def test_lengths_default_when_missing(spark):
     total = sum(rates.values())
     for g, rate in rates.items():
         assert got[g] == pytest.approx(rate / total * 1e6)
+
+
+def test_window_verdict_equals_aggregate_joined_back(spark, sf0001):
+    from exprflow.sources.tables import read_landing
+
+    counts = read_landing(spark, sf0001, "expression_counts")
+    limits = norm.QcLimits(min_genes_detected=125)
+    valid = cnt.valid_counts(counts)
+    joined = norm.attach_qc(norm.tpm(valid), norm.sample_qc_verdict(valid, limits))
+    windowed = norm.normalize_keyed(cnt.valid_counts_keyed(counts), limits)
+    cols = ["gene_id", "sample_id", "loaded_at", "raw_count", "qc_pass", "qc_fail_reason"]
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
+    assert (sorted(joined.select(*cols).collect(), key=key)
+            == sorted(windowed.select(*cols).collect(), key=key))
+    summary = norm.qc_summary(norm.sample_qc_verdict(valid, limits)).first()
+    assert summary.n_total == valid.select("sample_id", "loaded_at").distinct().count()
+    empty = norm.qc_summary(norm.sample_qc_verdict(valid.where("false"), limits)).first()
+    assert (empty.n_pass, empty.n_total, empty.pct_pass) == (0, 0, 0.0)
