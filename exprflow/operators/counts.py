@@ -1,10 +1,8 @@
 """Count-cell validation: the first step of every expression job.
 
-The fact table is hash-partitioned once by the cleaned sample id. Every later
-per-upload and per-sample step (deduplication, TPM, QC, staging) groups by
-columns that include that key, so Spark reuses this single shuffle instead of
-adding one per step. One sample holds at most (uploads x genes) rows, so the
-partitioning cannot concentrate a hot study in one task.
+Deduplication is an aggregation over every column, so Spark combines
+identical rows inside each input task before the shuffle: a group of copies,
+however large, reaches the exchange as one row per task.
 """
 
 from __future__ import annotations
@@ -12,33 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprflow.functions.columns import clean_id, invalid_count_reason, is_valid_count
+from exprflow.functions.columns import invalid_count_reason, is_valid_count
 
-SAMPLE_KEY = "_sample_key"
 COUNT_COLUMNS = ["series_id", "sample_id", "gene_id", "raw_count", "loaded_at", "batch_seq"]
 
 
-def by_sample(counts: DataFrame) -> DataFrame:
-    """Add the cleaned sample id as ``_sample_key`` and hash-partition by it."""
-    return counts.withColumn(SAMPLE_KEY, clean_id("sample_id")).repartition(SAMPLE_KEY)
-
-
-def valid_counts_keyed(counts: DataFrame) -> DataFrame:
-    """Usable, de-duplicated count rows, partitioned by ``_sample_key``.
-
-    The distinct runs inside the sample partitioning (its grouping columns
-    contain the key), so it adds no exchange of its own.
-    """
-    return by_sample(counts.where(is_valid_count("raw_count"))).dropDuplicates()
-
-
 def valid_counts(counts: DataFrame) -> DataFrame:
     """Distinct count rows whose count is present, finite and not negative.
 
     Zeros stay (a zero is a measurement) and NULL gene ids stay; every value is
     carried unchanged.
     """
-    return valid_counts_keyed(counts).select(*COUNT_COLUMNS)
+    return counts.where(is_valid_count("raw_count")).dropDuplicates()
 
 
 def invalid_counts(counts: DataFrame) -> DataFrame:
@@ -47,7 +30,7 @@ def invalid_counts(counts: DataFrame) -> DataFrame:
     Grouping on the raw columns treats NaN as equal to NaN, as Spark
     normalizes floating keys before hashing.
     """
-    bad = counts.where(~is_valid_count("raw_count") | F.col("raw_count").isNull())
+    bad = counts.where(~is_valid_count("raw_count"))
     return (
         bad.groupBy(*COUNT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n_copies"))

@@ -1,9 +1,9 @@
 """Data checks and load inventories over the count table.
 
-Per-key checks group on keys that contain the cleaned sample id and run on
-the sample partitioning of :func:`exprflow.operators.counts.by_sample`, so
-their distinct counts need no extra exchange. Per-batch tables hold one row
-per daily load batch and are the only windows without a partition key.
+Every check is an aggregation with map-side partial aggregation (distinct
+counts included), so a hot study, sample or group of copies is combined
+inside each task before it is shuffled. Per-batch tables hold one row per
+daily load batch and are the only windows without a partition key.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exprflow.functions.columns import clean_id, is_valid_count
-from exprflow.operators.counts import SAMPLE_KEY, by_sample
-from exprflow.operators.normalization import QcLimits, normalize_keyed, sample_qc_verdict
+from exprflow.operators.normalization import QcLimits, normalize_rows, sample_qc_verdict
 from exprflow.sources.tables import read_table, write_table
 
 
@@ -21,7 +20,7 @@ def audit_normalization(normalized: DataFrame, tolerance: float = 1.0) -> DataFr
     """Per upload: TPM total and whether it is within ``tolerance`` of one million
     (or 0 for an empty library), negative log values, and a mitochondrial
     fraction within [0, 1]."""
-    agg = normalized.groupBy(SAMPLE_KEY, "sample_id", "loaded_at").agg(
+    agg = normalized.groupBy("sample_id", "loaded_at").agg(
         F.sum("tpm").alias("tpm_total"),
         F.count(F.when(F.col("log2_tpm_plus1") < 0, F.lit(1))).alias("n_negative_log"),
         F.first("total_counts").alias("_total"),
@@ -64,15 +63,16 @@ def qc_coverage(counts: DataFrame, sample_qc: DataFrame) -> DataFrame:
 
 def duplicate_keys(counts: DataFrame) -> DataFrame:
     """Cleaned (gene, sample) keys held by more than one count row."""
-    df = by_sample(counts.where(F.col("gene_id").isNotNull()))
-    agg = df.groupBy(clean_id("gene_id").alias("gene_id"), SAMPLE_KEY).agg(
+    df = counts.where(F.col("gene_id").isNotNull())
+    keys = [clean_id("gene_id").alias("gene_id"), clean_id("sample_id").alias("_sample")]
+    agg = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("sample_id", "loaded_at").alias("n_uploads"),
         F.count_distinct("raw_count").alias("n_distinct_counts"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"))
     return agg.where(F.col("n_rows") > 1).select(
-        "gene_id", F.col(SAMPLE_KEY).alias("sample_id"), "n_rows", "n_uploads",
+        "gene_id", F.col("_sample").alias("sample_id"), "n_rows", "n_uploads",
         "n_distinct_counts", "first_loaded_at", "last_loaded_at")
 
 
@@ -82,31 +82,31 @@ def resubmitted_samples(counts: DataFrame) -> DataFrame:
     A gene counts as changed when it is present in both the latest and the
     second-latest upload and its set of valid counts differs between them.
     """
-    df = by_sample(counts)
-    uploads = df.groupBy(SAMPLE_KEY, "sample_id", "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
-    latest_first = Window.partitionBy(SAMPLE_KEY).orderBy(F.col("loaded_at").desc(),
-                                                          F.col("sample_id").desc())
+    key = "_sample"
+    df = counts.withColumn(key, clean_id("sample_id"))
+    uploads = df.groupBy(key, "sample_id", "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
+    latest_first = Window.partitionBy(key).orderBy(F.col("loaded_at").desc(),
+                                                   F.col("sample_id").desc())
     ranked = uploads.withColumn("_order", F.row_number().over(latest_first))
-    per_sample = ranked.groupBy(SAMPLE_KEY).agg(
+    per_sample = ranked.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_uploads"),
         F.count_distinct("sample_id").alias("n_spellings"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at")).where(F.col("n_uploads") >= 2)
     valid = df.where(is_valid_count("raw_count") & F.col("gene_id").isNotNull())
-    gene_sets = valid.groupBy(SAMPLE_KEY, "sample_id", "loaded_at",
+    gene_sets = valid.groupBy(key, "sample_id", "loaded_at",
                               clean_id("gene_id").alias("_gene")).agg(
         F.array_sort(F.collect_set("raw_count")).alias("_values"))
-    last_two = ranked.where(F.col("_order") <= 2).select(SAMPLE_KEY, "sample_id", "loaded_at",
-                                                          "_order")
-    compared = (gene_sets.join(last_two, on=[SAMPLE_KEY, "sample_id", "loaded_at"])
-                .groupBy(SAMPLE_KEY, "_gene").agg(
+    last_two = ranked.where(F.col("_order") <= 2).select(key, "sample_id", "loaded_at", "_order")
+    compared = (gene_sets.join(last_two, on=[key, "sample_id", "loaded_at"])
+                .groupBy(key, "_gene").agg(
                     F.max(F.when(F.col("_order") == 1, F.col("_values"))).alias("_latest"),
                     F.max(F.when(F.col("_order") == 2, F.col("_values"))).alias("_previous")))
     changed = (compared.where(F.col("_latest").isNotNull() & F.col("_previous").isNotNull()
                               & (F.col("_latest") != F.col("_previous")))
-               .groupBy(SAMPLE_KEY).agg(F.count(F.lit(1)).alias("_changed")))
-    return (per_sample.join(changed, on=SAMPLE_KEY, how="left")
-            .select(F.col(SAMPLE_KEY).alias("sample_id"), "n_uploads", "n_spellings",
+               .groupBy(key).agg(F.count(F.lit(1)).alias("_changed")))
+    return (per_sample.join(changed, on=key, how="left")
+            .select(F.col(key).alias("sample_id"), "n_uploads", "n_spellings",
                     "first_loaded_at", "last_loaded_at",
                     F.coalesce(F.col("_changed"), F.lit(0)).cast("long").alias("n_genes_changed")))
 
@@ -170,11 +170,9 @@ def normalize_series_counts(spark: SparkSession, series_counts: DataFrame, limit
     Only present, finite, non-negative counts are used; repeated gene lines
     count separately, so no de-duplication happens here.
     """
-    valid = (series_counts.where(is_valid_count("raw_count"))
-             .withColumn(SAMPLE_KEY, F.col("sample_id"))
-             .repartition("series", "sample_id"))
+    valid = series_counts.where(is_valid_count("raw_count"))
     keys = ("series", "sample_id")
-    normalized = normalize_keyed(valid, limits, upload_keys=keys)
+    normalized = normalize_rows(valid, limits, upload_keys=keys)
     qc = sample_qc_verdict(valid, limits, keys=keys)
     write_table(qc, f"{out_dir}/sample_qc")
     rows_path = f"{out_dir}/expression_normalized"

@@ -1,11 +1,12 @@
 """Transcripts per million and per-upload quality control.
 
 An upload is the rows sharing ``sample_id`` exactly as written and
-``loaded_at``. All per-upload totals are window aggregates over one window
-specification, so Spark evaluates them in a single Window operator over the
-sample partitioning laid down by :func:`exprflow.operators.counts.by_sample`:
-the fact table is never joined to a per-upload table and never shuffled
-again. Each window group is one upload, bounded by the gene list.
+``loaded_at``. Per-upload totals are one partial aggregation (combined inside
+each task before the shuffle, so a huge upload never lands whole in one
+task) joined back to the rows. The per-upload table grows with the data, so
+the join is left to adaptive execution: it broadcasts the table while its
+measured size is small and otherwise uses a sort-merge join whose skewed
+partitions it splits.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ from exprflow.functions.columns import (
     qc_fail_reason,
     qc_pass,
 )
-from exprflow.operators.counts import SAMPLE_KEY, by_sample
 
-UPLOAD_KEYS = [SAMPLE_KEY, "sample_id", "loaded_at"]
+UPLOAD_KEYS = ["sample_id", "loaded_at"]
 
 # Library defaults for bulk RNA-seq quality control.
 MIN_LIBRARY_SIZE = 500_000
@@ -75,7 +75,13 @@ def _metric_columns(total: Column, detected: Column, mito: Column) -> dict[str,
     }
 
 
-def with_upload_totals(valid_keyed: DataFrame, gene_lengths: DataFrame | None = None,
+def _join_on(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Null-safe equi-join on ``keys``, keeping one copy of each key column."""
+    cond = [left[k].eqNullSafe(right[k]) for k in keys]
+    return left.join(right, on=cond, how="inner").drop(*[right[k] for k in keys])
+
+
+def with_upload_totals(valid: DataFrame, gene_lengths: DataFrame | None = None,
                        default_length: float = DEFAULT_GENE_LENGTH,
                        upload_keys=tuple(UPLOAD_KEYS)) -> DataFrame:
     """Add ``tpm``, ``log2_tpm_plus1`` and the upload's QC metrics to each row.
@@ -87,33 +93,31 @@ def with_upload_totals(valid_keyed: DataFrame, gene_lengths: DataFrame | None =
     grow with the data, so it is broadcast. ``upload_keys`` names the columns
     that identify one sample's measurement set.
     """
-    df = valid_keyed
+    keys = list(upload_keys)
+    df = valid
     if gene_lengths is not None:
         lengths = gene_lengths.select(
             "gene_id", effective_length("gene_length", default_length).alias("_length"))
         df = df.join(F.broadcast(lengths), on="gene_id", how="left")
         rate = F.col("raw_count") / F.coalesce(F.col("_length"), F.lit(float(default_length)))
+        df = df.withColumn("_rate", rate).drop("_length")
     else:
-        rate = F.col("raw_count")
-    w = Window.partitionBy(*upload_keys)
+        df = df.withColumn("_rate", F.col("raw_count"))
     mito_flag = F.coalesce(is_mitochondrial("gene_id"), F.lit(False))
-    df = (
-        df.withColumn("_rate", rate)
-        .withColumn("_rate_total", F.sum("_rate").over(w))
-        .withColumn("_total", F.sum("raw_count").over(w))
-        .withColumn("_detected", F.count(F.when(F.col("raw_count") > 0, F.lit(1))).over(w))
-        .withColumn("_mito", F.sum(F.when(mito_flag, F.col("raw_count")).otherwise(F.lit(0.0))).over(w))
+    totals = df.groupBy(*keys).agg(
+        F.sum("_rate").alias("_rate_total"),
+        F.sum("raw_count").alias("_total"),
+        F.count(F.when(F.col("raw_count") > 0, F.lit(1))).alias("_detected"),
+        F.sum(F.when(mito_flag, F.col("raw_count")).otherwise(F.lit(0.0))).alias("_mito"),
     )
+    df = _join_on(df, totals, keys)
     tpm = F.when(F.col("_rate_total") > 0,
                  F.col("_rate") / F.col("_rate_total") * F.lit(1_000_000.0)).otherwise(F.lit(0.0))
     metrics = _metric_columns(F.col("_total"), F.col("_detected"), F.col("_mito"))
     df = df.withColumn("tpm", tpm).withColumn("log2_tpm_plus1", log2_plus1("tpm"))
     for name, expr in metrics.items():
         df = df.withColumn(name, expr)
-    drop = ["_rate", "_rate_total", "_total", "_detected", "_mito"]
-    if gene_lengths is not None:
-        drop.append("_length")
-    return df.drop(*drop)
+    return df.drop("_rate", "_rate_total", "_total", "_detected", "_mito")
 
 
 def with_verdict(df: DataFrame, limits: QcLimits = QcLimits()) -> DataFrame:
@@ -123,12 +127,12 @@ def with_verdict(df: DataFrame, limits: QcLimits = QcLimits()) -> DataFrame:
               .withColumn("qc_fail_reason", limits.reasons(total, detected, frac)))
 
 
-def normalize_keyed(valid_keyed: DataFrame, limits: QcLimits = QcLimits(),
-                    gene_lengths: DataFrame | None = None,
-                    default_length: float = DEFAULT_GENE_LENGTH,
-                    upload_keys=tuple(UPLOAD_KEYS)) -> DataFrame:
-    """Normalized rows with their upload's verdict, still keyed by ``_sample_key``."""
-    return with_verdict(with_upload_totals(valid_keyed, gene_lengths, default_length,
+def normalize_rows(valid: DataFrame, limits: QcLimits = QcLimits(),
+                   gene_lengths: DataFrame | None = None,
+                   default_length: float = DEFAULT_GENE_LENGTH,
+                   upload_keys=tuple(UPLOAD_KEYS)) -> DataFrame:
+    """Valid rows with TPM, log value, the upload's QC metrics and its verdict."""
+    return with_verdict(with_upload_totals(valid, gene_lengths, default_length,
                                            upload_keys), limits)
 
 
@@ -167,11 +171,8 @@ def tpm(valid: DataFrame, gene_lengths: DataFrame | None = None,
         default_length: float = DEFAULT_GENE_LENGTH) -> DataFrame:
     """TPM and ``log2_tpm_plus1`` of every valid row within its upload.
 
-    Partitions by the cleaned sample id first when the input does not carry
-    it yet, so the per-upload window has its rows co-located.
     """
-    keyed = valid if SAMPLE_KEY in valid.columns else by_sample(valid)
-    return with_upload_totals(keyed, gene_lengths, default_length).select(*TPM_COLUMNS)
+    return with_upload_totals(valid, gene_lengths, default_length).select(*TPM_COLUMNS)
 
 
 def attach_qc(measurements: DataFrame, sample_qc: DataFrame,

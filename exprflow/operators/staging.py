@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprflow.functions.columns import clean_id
-from exprflow.operators.counts import SAMPLE_KEY, valid_counts_keyed
-from exprflow.operators.normalization import QcLimits, normalize_keyed
+from exprflow.operators.counts import valid_counts
+from exprflow.operators.normalization import QcLimits, normalize_rows
 
 STAGED_COLUMNS = ["gene_id", "sample_id", "raw_count", "tpm", "log2_tpm_plus1",
                   "qc_pass", "qc_fail_reason", "loaded_at", "updated_at"]
@@ -50,13 +50,14 @@ def _winner_order() -> list[Column]:
     ]
 
 
+WINNER_FIELDS = ["loaded_at", "raw_count", "tpm", "log2_tpm_plus1", "qc_pass", "qc_fail_reason"]
+
+
 def _cleaned(normalized: DataFrame) -> DataFrame:
-    """Rows with cleaned keys and reason; ``sample_id`` keeps the sample partitioning."""
-    sample = (F.col(SAMPLE_KEY) if SAMPLE_KEY in normalized.columns
-              else clean_id("sample_id"))
+    """Usable rows with cleaned keys and reason."""
     return normalized.where(_usable(normalized)).select(
         clean_id("gene_id").alias("gene_id"),
-        sample.alias("sample_id"),
+        clean_id("sample_id").alias("sample_id"),
         F.col("raw_count").cast("double").alias("raw_count"),
         F.col("tpm").cast("double").alias("tpm"),
         F.col("log2_tpm_plus1").cast("double").alias("log2_tpm_plus1"),
@@ -69,15 +70,16 @@ def _cleaned(normalized: DataFrame) -> DataFrame:
 def stage(normalized: DataFrame, as_of=None) -> DataFrame:
     """Clean normalized rows into the staged table, keeping one row per key.
 
-    The winner of a key is its latest upload (then the larger measures). When
-    the input still carries the sample partitioning key, the per-key window
-    runs inside that partitioning with no further shuffle.
+    The winner of a key is its latest upload, then the larger measures,
+    ``qc_pass`` true and the greater reason, NULL last. That order is the
+    ordering of a struct of those fields (NULL sorts lowest), so the winner is
+    the maximum struct: a partial aggregation that combines a key's rows
+    inside each task before the shuffle, however many uploads the key has.
     """
-    w = Window.partitionBy(*STAGED_KEYS).orderBy(*_winner_order())
+    winner = F.max(F.struct(*[F.col(c) for c in WINNER_FIELDS])).alias("_w")
     return (
-        _cleaned(normalized)
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
+        _cleaned(normalized).groupBy(*STAGED_KEYS).agg(winner)
+        .select(*STAGED_KEYS, *[F.col(f"_w.{c}").alias(c) for c in WINNER_FIELDS])
         .withColumn("updated_at", as_of_column(as_of))
         .select(*STAGED_COLUMNS)
     )
@@ -89,13 +91,11 @@ def staged_rejects(normalized: DataFrame) -> DataFrame:
     NULL_KEY for a NULL id, NEGATIVE for a NULL or negative measure, and
     SUPERSEDED when another row of the same cleaned key wins.
     """
-    sample = (F.col(SAMPLE_KEY) if SAMPLE_KEY in normalized.columns
-              else clean_id("sample_id"))
     base = normalized.select(
         F.col("gene_id").alias("_gene_written"),
         F.col("sample_id").alias("_sample_written"),
         clean_id("gene_id").alias("gene_id"),
-        sample.alias("_sample_clean"),
+        clean_id("sample_id").alias("_sample_clean"),
         "loaded_at", "raw_count", "tpm", "log2_tpm_plus1", "qc_pass",
         F.nullif(F.trim(F.col("qc_fail_reason")), F.lit("")).alias("qc_fail_reason"),
     )
@@ -151,7 +151,7 @@ def upsert(target: DataFrame | None, updates: DataFrame,
     return kept.unionByName(updates)
 
 
-def batch_marks(valid_keyed: DataFrame, start_mark: Column) -> DataFrame:
+def batch_marks(valid: DataFrame, start_mark: Column) -> DataFrame:
     """The load-time mark each batch of a run starts from.
 
     Applying batches one by one in ``batch_seq`` order, the staged table's
@@ -162,7 +162,7 @@ def batch_marks(valid_keyed: DataFrame, start_mark: Column) -> DataFrame:
     by the number of load batches, not by the data.
     """
     stageable = F.col("gene_id").isNotNull() & F.col("sample_id").isNotNull()
-    per_batch = valid_keyed.groupBy("batch_seq").agg(
+    per_batch = valid.groupBy("batch_seq").agg(
         F.max(F.when(stageable, F.col("loaded_at"))).alias("_batch_max"))
     earlier = Window.orderBy("batch_seq").rowsBetween(Window.unboundedPreceding, -1)
     running = F.max("_batch_max").over(earlier)
@@ -179,12 +179,12 @@ def refresh_staging(source: DataFrame, target: DataFrame | None, as_of=None,
     uploads, stages them and upserts by key. The per-batch marks come from
     :func:`batch_marks`, so several pending batches are applied in one pass.
     """
-    valid = valid_counts_keyed(source)
+    valid = valid_counts(source)
     marks = batch_marks(valid, latest_load_time(target))
     kept = (
         valid.join(F.broadcast(marks), on="batch_seq", how="inner")
         .where(F.col("_mark").isNull() | (F.col("loaded_at") > F.col("_mark")))
         .drop("_mark")
     )
-    updates = stage(normalize_keyed(kept, limits), as_of)
+    updates = stage(normalize_rows(kept, limits), as_of)
     return upsert(target, updates)

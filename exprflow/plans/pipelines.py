@@ -21,7 +21,7 @@ from exprflow.operators.conditions import (
     infer_attribute_conditions,
     sample_conditions,
 )
-from exprflow.operators.counts import SAMPLE_KEY, valid_counts_keyed
+from exprflow.operators.counts import valid_counts
 from exprflow.operators.differential import (
     gene_condition_summary,
     paired_from_summary,
@@ -31,7 +31,7 @@ from exprflow.operators.genes import gene_expression, passing_samples
 from exprflow.operators.normalization import (
     NORMALIZED_COLUMNS,
     QcLimits,
-    normalize_keyed,
+    normalize_rows,
     sample_qc_verdict,
 )
 from exprflow.operators.staging import refresh_staging, stage
@@ -70,19 +70,16 @@ def normalize(counts: DataFrame, limits: QcLimits = QcLimits(),
               gene_lengths: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Counts to (normalized, sample_qc).
 
-    ``normalized`` carries each upload's TPM, log value and QC verdict; it keeps
-    the sample partitioning key so staging can follow without a shuffle.
+    ``normalized`` carries each upload's TPM, log value and QC verdict;
     ``sample_qc`` is the per-upload verdict table (a partial aggregation).
     """
-    valid = valid_counts_keyed(counts)
-    normalized = normalize_keyed(valid, limits, gene_lengths)
-    qc = sample_qc_verdict(valid.drop(SAMPLE_KEY), limits)
-    return normalized, qc
+    valid = valid_counts(counts)
+    return normalize_rows(valid, limits, gene_lengths), sample_qc_verdict(valid, limits)
 
 
 def stage_all(counts: DataFrame, limits: QcLimits = QcLimits(), as_of=None) -> DataFrame:
-    """The staged table from all counts: valid, normalized and staged with one shuffle."""
-    return stage(normalize_keyed(valid_counts_keyed(counts), limits), as_of)
+    """The staged table from all counts: validated, normalized and staged."""
+    return stage(normalize_rows(valid_counts(counts), limits), as_of)
 
 
 def gene_expression_table(staged: DataFrame) -> DataFrame:

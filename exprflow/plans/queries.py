@@ -108,8 +108,7 @@ def invalid_counts_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def tpm_per_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TPM and log2(TPM + 1) of every valid row within its upload."""
-    keyed = cnt.valid_counts_keyed(_counts(spark, tables_dir))
-    return norm.with_upload_totals(keyed).select(*norm.TPM_COLUMNS)
+    return norm.tpm(cnt.valid_counts(_counts(spark, tables_dir)))
 
 
 def sample_qc_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,8 +174,8 @@ def library_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload: TPM total near one million, negative log values, fraction in [0, 1]."""
-    keyed = cnt.valid_counts_keyed(_counts(spark, tables_dir))
-    return inv.audit_normalization(norm.with_upload_totals(keyed))
+    valid = cnt.valid_counts(_counts(spark, tables_dir))
+    return inv.audit_normalization(norm.with_upload_totals(valid))
 
 
 def qc_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,9 +225,9 @@ def passing_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staged_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized rows that staging drops or supersedes, with the reason."""
-    keyed = norm.normalize_keyed(cnt.valid_counts_keyed(_counts(spark, tables_dir)),
-                                 _limits(spark, tables_dir))
-    return stg.staged_rejects(keyed)
+    normalized = norm.normalize_rows(cnt.valid_counts(_counts(spark, tables_dir)),
+                                     _limits(spark, tables_dir))
+    return stg.staged_rejects(normalized)
 
 
 def refresh_staging_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exprflow.functions.columns import is_valid_count
-from exprflow.operators.counts import SAMPLE_KEY
-from exprflow.operators.normalization import QcLimits, normalize_keyed
+from exprflow.operators.normalization import QcLimits, normalize_rows
 
 SAMPLE_PREFIX = "GSM"
 MAX_PIVOT_COLUMNS = 10_000
@@ -76,7 +75,6 @@ def normalize_matrix(matrix: DataFrame, sample_cols: list[str] | None = None,
     """
     cols = sample_columns(matrix, sample_prefix) if sample_cols is None else sample_cols
     long = melt_matrix(matrix, cols).where(is_valid_count("raw_count"))
-    keyed = long.withColumn(SAMPLE_KEY, F.col("sample_id")).repartition(SAMPLE_KEY)
-    normalized = normalize_keyed(keyed, limits, upload_keys=(SAMPLE_KEY, "sample_id"))
+    normalized = normalize_rows(long, limits, upload_keys=("sample_id",))
     return normalized.select("gene_id", "sample_id", "raw_count", "tpm", "log2_tpm_plus1",
                              "qc_pass", "qc_fail_reason")

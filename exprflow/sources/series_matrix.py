@@ -6,10 +6,12 @@ between ``!series_matrix_table_begin`` and ``!series_matrix_table_end``.
 
 The input is the long line table ``(file_name, line_no, line)``; use
 :func:`series_lines_from_files` to build it from stored plain or gzipped
-files. Lines are shuffled once by file; a single window pass then gives every
-line its file's table markers, header and sample accessions, so parsing is a
-set of per-line expressions and explodes with no join and no collect. Each
-window group is one file, bounded by its gene count.
+files. Each file's context (table markers, header fields, sample
+accessions) is found with partial aggregations and equi-joins on
+(file, line number), giving one small row per file; that row is joined back
+to the file's lines, after which parsing is per-line expressions and
+explodes. No step gathers a whole file into one task, so a very large file
+spreads over many tasks like any other input.
 """
 
 from __future__ import annotations
@@ -62,33 +64,45 @@ def _fields(text_col) -> F.Column:
     return F.split(text_col, "\t")
 
 
+def _file_context(lines: DataFrame) -> DataFrame:
+    """One row per file: ``begin``, ``end``, ``header`` and ``accessions``."""
+    marks = lines.groupBy("file_name").agg(
+        F.min(F.when(F.col("text") == TABLE_BEGIN, F.col("line_no"))).alias("begin"),
+        F.min(F.when(F.col("text").startswith(ACCESSION_PREFIX), F.col("line_no"))).alias("_acc"))
+    ends = (lines.where(F.col("text") == TABLE_END).select("file_name", "line_no")
+            .join(marks.where(F.col("begin").isNotNull()), on="file_name")
+            .where(F.col("line_no") > F.col("begin"))
+            .groupBy("file_name").agg(F.min("line_no").alias("end")))
+    bounds = marks.join(ends, on="file_name", how="left")
+    header_at = bounds.select(
+        "file_name", (F.col("begin") + 1).alias("line_no"),
+        (F.col("end").isNull() | (F.col("begin") + 1 < F.col("end"))).alias("_ok"))
+    headers = (lines.join(header_at.where(F.col("_ok")).drop("_ok"), on=["file_name", "line_no"])
+               .select("file_name", F.transform(_fields(F.col("text")),
+                                                lambda x: strip_chars(x, '"')).alias("header")))
+    accessions = (lines.join(marks.select("file_name", F.col("_acc").alias("line_no")),
+                             on=["file_name", "line_no"])
+                  .select("file_name",
+                          F.transform(F.slice(_fields(F.col("text")), 2, 1 << 30),
+                                      lambda x: strip_chars(x, '" ')).alias("accessions")))
+    return (bounds.drop("_acc")
+            .join(headers, on="file_name", how="left")
+            .join(accessions, on="file_name", how="left"))
+
+
 def annotate_lines(series_lines: DataFrame) -> DataFrame:
     """Every line with its file's context: ``series``, table markers, header and accessions.
 
     Adds ``text`` (the line without one trailing carriage return), ``begin``,
     ``end``, ``header`` (header fields, quotes stripped) and ``accessions``
-    (sample ids of the first accession line).
+    (sample ids of the first accession line). The per-file context table
+    grows with the number of files, so adaptive execution decides between
+    broadcasting it and a sort-merge join.
     """
-    per_file = Window.partitionBy("file_name")
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    df = series_lines.select("file_name", "line_no", text.alias("text"))
-    begin = F.min(F.when(F.col("text") == TABLE_BEGIN, F.col("line_no"))).over(per_file)
-    df = df.withColumn("begin", begin)
-    end = F.min(F.when((F.col("text") == TABLE_END)
-                       & (F.col("line_no") > F.col("begin")), F.col("line_no"))).over(per_file)
-    first_accession = F.min(F.when(F.col("text").startswith(ACCESSION_PREFIX),
-                                   F.col("line_no"))).over(per_file)
-    df = df.withColumn("end", end).withColumn("_acc_line", first_accession)
-    is_header = (F.col("line_no") == F.col("begin") + 1) & (
-        F.col("end").isNull() | (F.col("line_no") < F.col("end")))
-    header = F.max(F.when(is_header, F.transform(_fields(F.col("text")),
-                                                  lambda x: strip_chars(x, '"')))).over(per_file)
-    accessions = F.max(F.when(F.col("line_no") == F.col("_acc_line"),
-                              F.transform(F.slice(_fields(F.col("text")), 2, 1 << 30),
-                                          lambda x: strip_chars(x, '" ')))).over(per_file)
-    return (df.withColumn("header", header).withColumn("accessions", accessions)
-            .withColumn("series", series_name(F.col("file_name")))
-            .drop("_acc_line"))
+    lines = series_lines.select("file_name", "line_no", text.alias("text"))
+    return (lines.join(_file_context(lines), on="file_name", how="left")
+            .withColumn("series", series_name(F.col("file_name"))))
 
 
 def _in_table_data(df: DataFrame):
@@ -158,12 +172,14 @@ def sample_attributes(annotated: DataFrame) -> DataFrame:
     fields = _fields(F.col("text"))
     attr = F.regexp_replace(F.element_at(fields, 1), r"^!", "")
     per_attr = Window.partitionBy("file_name", "attribute").orderBy("line_no")
-    exploded = (lines.select("file_name", "series", "line_no", "accessions",
-                             attr.alias("attribute"),
-                             F.posexplode(F.slice(fields, 2, 1 << 30)).alias("pos", "field"))
+    numbered = (lines.select("file_name", "series", "line_no", "accessions", "text",
+                             attr.alias("attribute"))
+                .withColumn("occurrence", F.row_number().over(per_attr).cast("int")))
+    exploded = (numbered.select("series", "accessions", "attribute", "occurrence",
+                                F.posexplode(F.slice(_fields(F.col("text")), 2, 1 << 30))
+                                .alias("pos", "field"))
                 .where(F.col("pos") < F.size("accessions")))
     return (exploded
-            .withColumn("occurrence", F.dense_rank().over(per_attr).cast("int"))
             .select("series",
                     F.element_at("accessions", F.col("pos") + 1).alias("sample_id"),
                     "attribute", "occurrence",

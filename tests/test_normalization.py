@@ -29,8 +29,7 @@ def _counts(spark, rows):
 
 
 def _normalized(spark, rows, limits=norm.QcLimits()):
-    keyed = cnt.valid_counts_keyed(_counts(spark, rows))
-    return norm.normalize_keyed(keyed, limits)
+    return norm.normalize_rows(cnt.valid_counts(_counts(spark, rows)), limits)
 
 
 def test_tpm_values(spark):
@@ -91,7 +90,7 @@ def test_all_zero_upload(spark):
     qc = norm.sample_qc_verdict(cnt.valid_counts(_counts(spark, rows))).first()
     assert qc.mito_fraction == 0.0 and qc.library_size_log2 == 0.0
     audit = inv.audit_normalization(norm.with_upload_totals(
-        cnt.valid_counts_keyed(_counts(spark, rows)))).first()
+        cnt.valid_counts(_counts(spark, rows)))).first()
     assert audit.tpm_total == 0.0 and audit.tpm_total_ok and audit.mito_fraction_ok
 
 
@@ -116,8 +115,7 @@ def test_scaling_an_upload_leaves_tpm_unchanged(spark):
 def test_lengths_default_when_missing(spark):
     lengths = spark.createDataFrame([("GENE_A", 1000.0), ("GENE_B", None), ("MT-ND1", -1.0)],
                                     "gene_id string, gene_length double")
-    keyed = cnt.valid_counts_keyed(_counts(spark, SIX))
-    df = norm.with_upload_totals(keyed, lengths).where("sample_id = 'S1'")
+    df = norm.with_upload_totals(cnt.valid_counts(_counts(spark, SIX)), lengths).where("sample_id = 'S1'")
     got = {r.gene_id: r.tpm for r in df.collect()}
     rates = {"GENE_A": 1000 / 1000, "GENE_B": 4000 / 2500, "MT-ND1": 100 / 2500}
     total = sum(rates.values())
@@ -125,14 +123,14 @@ def test_lengths_default_when_missing(spark):
         assert got[g] == pytest.approx(rate / total * 1e6)
 
 
-def test_window_verdict_equals_aggregate_joined_back(spark, sf0001):
+def test_row_verdict_equals_upload_verdict_attached(spark, sf0001):
     from exprflow.sources.tables import read_landing
 
     counts = read_landing(spark, sf0001, "expression_counts")
     limits = norm.QcLimits(min_genes_detected=125)
     valid = cnt.valid_counts(counts)
     joined = norm.attach_qc(norm.tpm(valid), norm.sample_qc_verdict(valid, limits))
-    windowed = norm.normalize_keyed(cnt.valid_counts_keyed(counts), limits)
+    windowed = norm.normalize_rows(cnt.valid_counts(counts), limits)
     cols = ["gene_id", "sample_id", "loaded_at", "raw_count", "qc_pass", "qc_fail_reason"]
     def key(r):
         return tuple((x is None, str(x)) for x in r)
