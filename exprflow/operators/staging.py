@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from exprflow.functions.columns import clean_id
+from exprflow.functions.columns import clean_id, is_valid_count
 from exprflow.operators.counts import valid_counts
 from exprflow.operators.normalization import QcLimits, normalize_rows
 
@@ -170,17 +170,37 @@ def batch_marks(valid: DataFrame, start_mark: Column) -> DataFrame:
     return per_batch.select("batch_seq", mark.alias("_mark"))
 
 
+def stageable_load_mark(source: DataFrame, start=None):
+    """The latest load time the staged table will hold after ``source`` is applied.
+
+    It is the larger of ``start`` and the latest ``loaded_at`` of a source row
+    that staging keeps (a valid count with both ids); one small aggregate over
+    the source, no scan of the staged table.
+    """
+    keep = (is_valid_count("raw_count") & F.col("gene_id").isNotNull()
+            & F.col("sample_id").isNotNull())
+    top = source.where(keep).agg(F.max("loaded_at")).first()[0]
+    seen = [t for t in (start, top) if t is not None]
+    return max(seen) if seen else None
+
+
 def refresh_staging(source: DataFrame, target: DataFrame | None, as_of=None,
-                    limits: QcLimits = QcLimits()) -> DataFrame:
+                    limits: QcLimits = QcLimits(), start_mark=None) -> DataFrame:
     """Apply the source's batches to the staged table in ``batch_seq`` order.
 
     Exactly equal to one incremental run per batch: each batch keeps only rows
     newer than the mark left by the batches before it, normalizes whole
     uploads, stages them and upserts by key. The per-batch marks come from
     :func:`batch_marks`, so several pending batches are applied in one pass.
+    ``start_mark`` is the target's latest load time when it is already known
+    (for example from the snapshot log); otherwise it is read from the target.
     """
     valid = valid_counts(source)
-    marks = batch_marks(valid, latest_load_time(target))
+    if start_mark is not None or target is None:
+        start = F.lit(start_mark).cast("timestamp")
+    else:
+        start = latest_load_time(target)
+    marks = batch_marks(valid, start)
     kept = (
         valid.join(F.broadcast(marks), on="batch_seq", how="inner")
         .where(F.col("_mark").isNull() | (F.col("loaded_at") > F.col("_mark")))

@@ -34,7 +34,7 @@ from exprflow.operators.normalization import (
     normalize_rows,
     sample_qc_verdict,
 )
-from exprflow.operators.staging import refresh_staging, stage
+from exprflow.operators.staging import refresh_staging, stage, stageable_load_mark
 from exprflow.sources import series_matrix as sm
 from exprflow.sources.snapshots import SnapshotStore
 from exprflow.sources.tables import read_table, write_clustered, write_table
@@ -148,8 +148,11 @@ def run_incremental_staging(spark: SparkSession, counts: DataFrame, store_root:
         chunk = pending[start:start + batches_per_run]
         target = store.read(current) if current else None
         source = counts.where(F.col("batch_seq").between(chunk[0], chunk[-1]))
-        merged = refresh_staging(source, target, as_of, limits)
-        current = store.publish(merged, last_batch=chunk[-1])
+        mark = current.mark if current else None
+        merged = refresh_staging(source, target, as_of, limits,
+                                 start_mark=mark if target is not None else None)
+        current = store.publish(merged, last_batch=chunk[-1],
+                                mark=stageable_load_mark(source, mark))
         runs.append(StagingRun(chunk[0], chunk[-1], current.version))
     return runs
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from exprflow.functions.columns import utc_day
 from exprflow.operators.counts import valid_counts
 from exprflow.operators.normalization import QC_COLUMNS, QcLimits, sample_qc_verdict
-from exprflow.operators.staging import refresh_staging
+from exprflow.operators.staging import refresh_staging, stageable_load_mark
 from exprflow.sources.snapshots import SnapshotStore
 from exprflow.sources.tables import EXPRESSION_COUNTS, read_table
 
@@ -60,7 +60,10 @@ def staging_handler(spark: SparkSession, store_root: str, limits: QcLimits = QcL
         if top is None:
             return
         target = store.read(current) if current is not None else None
-        store.publish(refresh_staging(pending, target, as_of, limits), last_batch=int(top))
+        mark = current.mark if current is not None else None
+        merged = refresh_staging(pending, target, as_of, limits,
+                                 start_mark=mark if target is not None else None)
+        store.publish(merged, last_batch=int(top), mark=stageable_load_mark(pending, mark))
 
     return apply
 
