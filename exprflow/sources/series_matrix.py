@@ -65,7 +65,11 @@ def _fields(text_col) -> F.Column:
 
 
 def _file_context(lines: DataFrame) -> DataFrame:
-    """One row per file: ``begin``, ``end``, ``header`` and ``accessions``."""
+    """One row per file: ``begin``, ``end``, ``header`` and ``accessions``.
+
+    Two partial aggregations find the marker line numbers; one equi-join on
+    (file, line number) then fetches just the header and accession lines.
+    """
     marks = lines.groupBy("file_name").agg(
         F.min(F.when(F.col("text") == TABLE_BEGIN, F.col("line_no"))).alias("begin"),
         F.min(F.when(F.col("text").startswith(ACCESSION_PREFIX), F.col("line_no"))).alias("_acc"))
@@ -74,20 +78,21 @@ def _file_context(lines: DataFrame) -> DataFrame:
             .where(F.col("line_no") > F.col("begin"))
             .groupBy("file_name").agg(F.min("line_no").alias("end")))
     bounds = marks.join(ends, on="file_name", how="left")
-    header_at = bounds.select(
-        "file_name", (F.col("begin") + 1).alias("line_no"),
-        (F.col("end").isNull() | (F.col("begin") + 1 < F.col("end"))).alias("_ok"))
-    headers = (lines.join(header_at.where(F.col("_ok")).drop("_ok"), on=["file_name", "line_no"])
-               .select("file_name", F.transform(_fields(F.col("text")),
-                                                lambda x: strip_chars(x, '"')).alias("header")))
-    accessions = (lines.join(marks.select("file_name", F.col("_acc").alias("line_no")),
-                             on=["file_name", "line_no"])
-                  .select("file_name",
-                          F.transform(F.slice(_fields(F.col("text")), 2, 1 << 30),
-                                      lambda x: strip_chars(x, '" ')).alias("accessions")))
-    return (bounds.drop("_acc")
-            .join(headers, on="file_name", how="left")
-            .join(accessions, on="file_name", how="left"))
+    header_no = F.when(F.col("end").isNull() | (F.col("begin") + 1 < F.col("end")),
+                       F.col("begin") + 1)
+    wanted = bounds.select("file_name", F.explode(F.array(
+        F.struct(header_no.alias("line_no"), F.lit("header").alias("kind")),
+        F.struct(F.col("_acc").alias("line_no"), F.lit("accessions").alias("kind")))).alias("w"))
+    wanted = wanted.select("file_name", "w.line_no", "w.kind").where(F.col("line_no").isNotNull())
+    fields = _fields(F.col("text"))
+    found = (lines.join(wanted, on=["file_name", "line_no"])
+             .groupBy("file_name").agg(
+                 F.max(F.when(F.col("kind") == "header",
+                              F.transform(fields, lambda x: strip_chars(x, '"')))).alias("header"),
+                 F.max(F.when(F.col("kind") == "accessions",
+                              F.transform(F.slice(fields, 2, 1 << 30),
+                                          lambda x: strip_chars(x, '" ')))).alias("accessions")))
+    return bounds.drop("_acc").join(found, on="file_name", how="left")
 
 
 def annotate_lines(series_lines: DataFrame) -> DataFrame:
