@@ -245,6 +245,14 @@ def refresh_staging_incremental(spark: SparkSession, tables_dir: str) -> DataFra
 CATCH_UP_BATCHES = 64
 
 
+def staged_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every daily batch incrementally, then list the published staged snapshots."""
+    root = f"{_work(spark, 'staging')}/staged"
+    pipe.run_incremental_staging(spark, _counts(spark, tables_dir), root,
+                                 _limits(spark, tables_dir), batches_per_run=CATCH_UP_BATCHES)
+    return SnapshotStore(spark, root).history()
+
+
 def duplicate_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned (gene, sample) keys held by more than one count row."""
     return inv.duplicate_keys(_counts(spark, tables_dir))

@@ -68,6 +68,8 @@ def test_snapshot_store_publishes_after_write(spark, scratch):
     second = store.publish(spark.range(5), last_batch=2)
     assert store.latest() == second and first.version == 1 and second.version == 2
     assert store.read().count() == 5 and store.read(first).count() == 3
+    history = sorted(tuple(r) for r in store.history().select("version", "last_batch", "n_rows").collect())
+    assert history == [(1, 1, 3), (2, 2, 5)]
 
 
 def test_melt_undoes_pivot(spark):
