@@ -1,0 +1,2 @@
+"""DataFrame operators: validation, normalization, staging, gene statistics, conditions,
+differential expression and audits."""
