@@ -6,7 +6,6 @@ types from file footers and a drifted upstream file fails fast.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -111,16 +110,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="exprflow-")
         sc.setCheckpointDir(root)
         return sc.getCheckpointDir() or root
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
     return root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one job run's outputs."""
+    """A fresh, unique folder under the checkpoint root for one job run's outputs.
+
+    Nothing is created here; Spark creates the folder with the first write.
+    """
     root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/exprflow/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/exprflow/{name}-{uuid.uuid4().hex[:12]}"
