@@ -1,7 +1,7 @@
 """Landing tables, Parquet sinks and the shared work folder.
 
-Every landing table is read with a declared schema, so a job never infers
-types from file footers and a drifted upstream file fails fast.
+Every landing table is read with a declared schema, and a file that lacks one
+of its columns is an error, so drift upstream never reads as NULL.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -64,12 +65,29 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_landing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landing table ``<tables_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    lacking = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if lacking:
+        raise ValueError(f"{path} lacks the columns {sorted(lacking)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table this library wrote (schema from its own Parquet footers)."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a table this library wrote.
+
+    Without ``schema``, it comes from the files, which an empty partitioned table has none of.
+    """
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there; other errors are raised."""
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the count table as it lands, batch by batch.
 
-Daily load batches land as Parquet files in a folder; each arrival holds
-whole batches, newer than every batch before it. A file-source stream reads
-the folder and hands each micro-batch to ``foreachBatch``, which applies it
-with the same batch-ordered rules as the batch jobs. Stream progress lives in
+Daily load batches land as Parquet files in a folder. A batch may have many
+files, so a stream of those files could see half of one. The stream therefore
+reads a list of completed batches, and each micro-batch reads the listed
+batches whole and applies them with the same batch-ordered rules as the batch
+jobs. Batches must land in ascending order. Stream progress lives in
 the checkpoint location; every sink write is keyed by the micro-batch id or
 by the last applied batch, so a micro-batch replayed after a restart neither
 duplicates nor loses output.
@@ -20,22 +21,37 @@ from exprflow.operators.counts import valid_counts
 from exprflow.operators.normalization import QC_COLUMNS, QcLimits, sample_qc_verdict
 from exprflow.operators.staging import refresh_staging, stageable_load_mark
 from exprflow.sources.snapshots import SnapshotStore
-from exprflow.sources.tables import EXPRESSION_COUNTS, read_table
+from exprflow.sources.tables import EXPRESSION_COUNTS, read_if_there, read_table
 
 
-def count_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
-                 ) -> DataFrame:
-    """The landing folder of count files as a stream, with the declared schema."""
-    reader = spark.readStream.schema(EXPRESSION_COUNTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+def land_batches(counts: DataFrame, landing_dir: str) -> None:
+    """Write whole load batches to the landing folder, then list them as complete.
+
+    Landing a batch again replaces its rows, so a landing that died is simply repeated.
+    """
+    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_seq").parquet(f"{landing_dir}/rows"))
+    (counts.select("batch_seq").distinct().coalesce(1)
+     .write.mode("append").parquet(f"{landing_dir}/complete"))
 
 
-def _start(stream: DataFrame, handler, checkpoint_dir: str, name: str,
-           available_now: bool = True) -> StreamingQuery:
-    writer = (stream.writeStream.queryName(name).foreachBatch(handler)
-              .option("checkpointLocation", checkpoint_dir))
+def _start(spark: SparkSession, landing_dir: str, handler, checkpoint_dir: str, name: str,
+           available_now: bool = True, landings_per_trigger: int | None = None) -> StreamingQuery:
+    """Run ``handler`` on the complete batches of each micro-batch.
+
+    ``landings_per_trigger`` limits how many landings a micro-batch takes; it never splits one.
+    """
+    def apply(listed: DataFrame, micro_batch: int) -> None:
+        batches = sorted(r[0] for r in listed.distinct().collect())
+        if batches:
+            rows = spark.read.schema(EXPRESSION_COUNTS).parquet(f"{landing_dir}/rows")
+            handler(rows.where(F.col("batch_seq").isin(batches)), micro_batch)
+
+    reader = spark.readStream.schema("batch_seq long")
+    if landings_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", landings_per_trigger)
+    writer = (reader.parquet(f"{landing_dir}/complete").writeStream.queryName(name)
+              .foreachBatch(apply).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -68,12 +84,13 @@ def staging_handler(spark: SparkSession, store_root: str, limits: QcLimits = QcL
     return apply
 
 
-def start_staging_stream(spark: SparkSession, stream: DataFrame, store_root: str,
+def start_staging_stream(spark: SparkSession, landing_dir: str, store_root: str,
                          checkpoint_dir: str, limits: QcLimits = QcLimits(), as_of=None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Keep the staged table at ``store_root`` current from a stream of count batches."""
-    return _start(stream, staging_handler(spark, store_root, limits, as_of), checkpoint_dir,
-                  "staging_stream", available_now)
+                         available_now: bool = True, landings_per_trigger: int | None = None
+                         ) -> StreamingQuery:
+    """Keep the staged table at ``store_root`` current from the batches that land."""
+    return _start(spark, landing_dir, staging_handler(spark, store_root, limits, as_of),
+                  checkpoint_dir, "staging_stream", available_now, landings_per_trigger)
 
 
 # ---------------------------------------------------------------- per-upload QC
@@ -92,11 +109,12 @@ def qc_handler(out_dir: str, limits: QcLimits = QcLimits()):
     return apply
 
 
-def start_qc_stream(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                    limits: QcLimits = QcLimits(), available_now: bool = True) -> StreamingQuery:
+def start_qc_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                    limits: QcLimits = QcLimits(), available_now: bool = True,
+                    landings_per_trigger: int | None = None) -> StreamingQuery:
     """Append each arriving upload's QC verdict to the table at ``out_dir``."""
-    return _start(stream, qc_handler(out_dir, limits), checkpoint_dir, "sample_qc_stream",
-                  available_now)
+    return _start(spark, landing_dir, qc_handler(out_dir, limits), checkpoint_dir,
+                  "sample_qc_stream", available_now, landings_per_trigger)
 
 
 def read_qc_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -122,12 +140,11 @@ def volume_handler(spark: SparkSession, out_dir: str, lateness_days: int = LATEN
     progress_dir = f"{out_dir}/_progress"
     partial_dir = f"{out_dir}/partials"
 
-    def earlier_max(batch_id: int):
-        try:
-            prog = read_table(spark, progress_dir)
-        except Exception:
+    def earlier_max(batch_id: int) -> int | None:
+        progress = read_if_there(spark, progress_dir, "reached long, micro_batch long")
+        if progress is None:
             return None
-        return prog.where(F.col("micro_batch") < batch_id).agg(F.max("max_loaded_at")).first()[0]
+        return progress.where(F.col("micro_batch") < batch_id).agg(F.max("reached")).first()[0]
 
     lateness = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
 
@@ -135,7 +152,7 @@ def volume_handler(spark: SparkSession, out_dir: str, lateness_days: int = LATEN
         prev = earlier_max(batch_id)
         per_batch = batch_df.groupBy("batch_seq").agg(F.max("loaded_at").alias("_batch_max"))
         before = Window.orderBy("batch_seq").rowsBetween(Window.unboundedPreceding, -1)
-        prev_col = F.lit(prev).cast("timestamp")
+        prev_col = F.timestamp_micros(F.lit(prev).cast("long"))
         marks = per_batch.select(
             "batch_seq", "_batch_max",
             (F.greatest(prev_col, F.max("_batch_max").over(before)) - lateness).alias("_watermark"))
@@ -146,13 +163,13 @@ def volume_handler(spark: SparkSession, out_dir: str, lateness_days: int = LATEN
             F.count_distinct(F.when(counted, F.struct("sample_id", "loaded_at"))).alias("n_uploads"),
             F.count(F.when(~counted, F.lit(1))).alias("n_dropped"))
         partial.write.mode("overwrite").parquet(f"{partial_dir}/micro_batch={batch_id}")
-        top = marks.agg(F.max("_batch_max")).first()[0]
+        top = marks.agg(F.unix_micros(F.max("_batch_max"))).first()[0]
         seen = [t for t in (prev, top) if t is not None]
         reached = max(seen) if seen else None
-        spark.createDataFrame([(batch_id, reached)], "micro_batch long, max_loaded_at timestamp") \
-            .write.mode("overwrite").parquet(f"{progress_dir}/micro_batch={batch_id}")
+        (spark.createDataFrame([(reached,)], "reached long")
+         .write.mode("overwrite").parquet(f"{progress_dir}/micro_batch={batch_id}"))
         if reached is not None:
-            cutoff = F.lit(reached).cast("timestamp") - lateness
+            cutoff = F.timestamp_micros(F.lit(reached)) - lateness
             day_end = F.timestamp_micros((F.unix_date("load_day") + 1).cast("long")
                                          * F.lit(MICROS_PER_DAY))
             final = daily_volume(spark, out_dir).where(day_end <= cutoff)
@@ -169,9 +186,10 @@ def daily_volume(spark: SparkSession, out_dir: str) -> DataFrame:
                  F.sum("n_dropped").cast("long").alias("n_dropped")))
 
 
-def start_volume_stream(spark: SparkSession, stream: DataFrame, out_dir: str,
+def start_volume_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                         checkpoint_dir: str, lateness_days: int = LATENESS_DAYS,
-                        available_now: bool = True) -> StreamingQuery:
-    """Count loaded rows and uploads per UTC load day from a stream of count batches."""
-    return _start(stream, volume_handler(spark, out_dir, lateness_days), checkpoint_dir,
-                  "daily_load_volume_stream", available_now)
+                        available_now: bool = True, landings_per_trigger: int | None = None
+                        ) -> StreamingQuery:
+    """Count loaded rows and uploads per UTC load day from the batches that land."""
+    return _start(spark, landing_dir, volume_handler(spark, out_dir, lateness_days),
+                  checkpoint_dir, "daily_load_volume_stream", available_now, landings_per_trigger)

@@ -30,18 +30,19 @@ def _counts(spark):
 
 
 def _land(counts, landing, lo, hi):
-    counts.where(F.col("batch_seq").between(lo, hi)).write.mode("append").parquet(landing)
+    # Several files per batch, so that a stream of files could see half of one.
+    jobs.land_batches(counts.where(F.col("batch_seq").between(lo, hi)).repartition(3), landing)
 
 
 def test_staging_stream_equals_batch_refresh_across_restart(spark, scratch):
     counts = _counts(spark)
     landing, ckpt, store = (os.path.join(scratch, x) for x in ("landing", "ckpt", "staged"))
     _land(counts, landing, 1, 3)
-    jobs.start_staging_stream(spark, jobs.count_stream(spark, landing), store, ckpt, LIMITS,
-                              as_of=T0).awaitTermination()
+    jobs.start_staging_stream(spark, landing, store, ckpt, LIMITS,
+                              as_of=T0, landings_per_trigger=1).awaitTermination()
     _land(counts, landing, 4, 6)
-    jobs.start_staging_stream(spark, jobs.count_stream(spark, landing), store, ckpt, LIMITS,
-                              as_of=T0).awaitTermination()
+    jobs.start_staging_stream(spark, landing, store, ckpt, LIMITS,
+                              as_of=T0, landings_per_trigger=1).awaitTermination()
     got = sorted(SnapshotStore(spark, store).read().collect())
     assert got == sorted(stg.refresh_staging(counts, None, T0, LIMITS).collect())
     assert SnapshotStore(spark, store).latest().last_batch == 6
@@ -51,9 +52,11 @@ def test_qc_stream_has_one_verdict_per_upload(spark, scratch):
     counts = _counts(spark)
     landing, ckpt, out = (os.path.join(scratch, x) for x in ("landing", "ckpt", "qc"))
     _land(counts, landing, 1, 2)
-    jobs.start_qc_stream(spark, jobs.count_stream(spark, landing), out, ckpt, LIMITS).awaitTermination()
+    jobs.start_qc_stream(spark, landing, out, ckpt, LIMITS,
+                         landings_per_trigger=1).awaitTermination()
     _land(counts, landing, 3, 6)
-    jobs.start_qc_stream(spark, jobs.count_stream(spark, landing), out, ckpt, LIMITS).awaitTermination()
+    jobs.start_qc_stream(spark, landing, out, ckpt, LIMITS,
+                         landings_per_trigger=1).awaitTermination()
     got = sorted(jobs.read_qc_table(spark, out).collect())
     assert got == sorted(norm.sample_qc_verdict(cnt.valid_counts(counts), LIMITS).collect())
 
@@ -62,9 +65,9 @@ def test_volume_stream_drops_rows_older_than_the_watermark(spark, scratch):
     counts = _counts(spark)
     landing, ckpt, out = (os.path.join(scratch, x) for x in ("landing", "ckpt", "vol"))
     _land(counts, landing, 1, 4)
-    jobs.start_volume_stream(spark, jobs.count_stream(spark, landing), out, ckpt).awaitTermination()
+    jobs.start_volume_stream(spark, landing, out, ckpt).awaitTermination()
     _land(counts, landing, 5, 6)
-    jobs.start_volume_stream(spark, jobs.count_stream(spark, landing), out, ckpt).awaitTermination()
+    jobs.start_volume_stream(spark, landing, out, ckpt).awaitTermination()
     days = {r.load_day: r for r in jobs.daily_volume(spark, out).collect()}
     late = days[T0.date()]
     assert (late.n_rows, late.n_dropped, late.n_uploads) == (0, 4, 0)
