@@ -31,7 +31,8 @@ WEAK_BUCKET = "WEAK (<2x)"
 DEFAULT_GENE_LENGTH = 2500.0
 
 # A plain decimal (12, -3, 0.5, .5, 7.) or scientific notation (1.2e3, 4E-2).
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# It ends with \z, as $ also matches before a final line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

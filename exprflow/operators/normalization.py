@@ -76,9 +76,8 @@ def _metric_columns(total: Column, detected: Column, mito: Column) -> dict[str,
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    """Null-safe equi-join on ``keys``, keeping one copy of each key column."""
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    return left.join(right, on=cond, how="inner").drop(*[right[k] for k in keys])
+    """Equi-join on ``keys``, which are never NULL, keeping one copy of each key column."""
+    return left.join(right, on=list(keys), how="inner")
 
 
 def with_upload_totals(valid: DataFrame, gene_lengths: DataFrame | None = None,

@@ -30,7 +30,13 @@ def as_of_column(as_of: dt.datetime | Column | None) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
-def _usable(df: DataFrame) -> Column:
+def _usable() -> Column:
+    """Rows that staging keeps.
+
+    The test stands within the aggregation, not in a filter: Spark would push a
+    filter into one side of the join with upload totals only, and then deduplicate
+    all counts twice.
+    """
     return (
         F.col("gene_id").isNotNull() & F.col("sample_id").isNotNull()
         & F.col("tpm").isNotNull() & (F.col("tpm") >= 0)
@@ -54,8 +60,8 @@ WINNER_FIELDS = ["loaded_at", "raw_count", "tpm", "log2_tpm_plus1", "qc_pass", "
 
 
 def _cleaned(normalized: DataFrame) -> DataFrame:
-    """Usable rows with cleaned keys and reason."""
-    return normalized.where(_usable(normalized)).select(
+    """Rows with cleaned keys and reason, and whether they are usable."""
+    return normalized.select(
         clean_id("gene_id").alias("gene_id"),
         clean_id("sample_id").alias("sample_id"),
         F.col("raw_count").cast("double").alias("raw_count"),
@@ -63,7 +69,7 @@ def _cleaned(normalized: DataFrame) -> DataFrame:
         F.col("log2_tpm_plus1").cast("double").alias("log2_tpm_plus1"),
         F.col("qc_pass").cast("boolean").alias("qc_pass"),
         F.nullif(F.trim(F.col("qc_fail_reason")), F.lit("")).alias("qc_fail_reason"),
-        "loaded_at",
+        "loaded_at", _usable().alias("_usable"),
     )
 
 
@@ -76,9 +82,10 @@ def stage(normalized: DataFrame, as_of=None) -> DataFrame:
     the maximum struct: a partial aggregation that combines a key's rows
     inside each task before the shuffle, however many uploads the key has.
     """
-    winner = F.max(F.struct(*[F.col(c) for c in WINNER_FIELDS])).alias("_w")
+    fields = F.struct(*[F.col(c) for c in WINNER_FIELDS])
+    winner = F.max(F.when(F.col("_usable"), fields)).alias("_w")
     return (
-        _cleaned(normalized).groupBy(*STAGED_KEYS).agg(winner)
+        _cleaned(normalized).groupBy(*STAGED_KEYS).agg(winner).where("_w is not null")
         .select(*STAGED_KEYS, *[F.col(f"_w.{c}").alias(c) for c in WINNER_FIELDS])
         .withColumn("updated_at", as_of_column(as_of))
         .select(*STAGED_COLUMNS)
@@ -173,13 +180,14 @@ def batch_marks(valid: DataFrame, start_mark: Column) -> DataFrame:
 def stageable_load_mark(source: DataFrame, start=None):
     """The latest load time the staged table will hold after ``source`` is applied.
 
-    It is the larger of ``start`` and the latest ``loaded_at`` of a source row
+    In microseconds since 1970, since a Python time would depend on the
+    driver's time zone. It is the larger of ``start`` and the latest ``loaded_at`` of a source row
     that staging keeps (a valid count with both ids); one small aggregate over
     the source, no scan of the staged table.
     """
     keep = (is_valid_count("raw_count") & F.col("gene_id").isNotNull()
             & F.col("sample_id").isNotNull())
-    top = source.where(keep).agg(F.max("loaded_at")).first()[0]
+    top = source.where(keep).agg(F.unix_micros(F.max("loaded_at"))).first()[0]
     seen = [t for t in (start, top) if t is not None]
     return max(seen) if seen else None
 
@@ -197,7 +205,7 @@ def refresh_staging(source: DataFrame, target: DataFrame | None, as_of=None,
     """
     valid = valid_counts(source)
     if start_mark is not None or target is None:
-        start = F.lit(start_mark).cast("timestamp")
+        start = F.timestamp_micros(F.lit(start_mark).cast("long"))
     else:
         start = latest_load_time(target)
     marks = batch_marks(valid, start)

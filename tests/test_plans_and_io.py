@@ -110,3 +110,48 @@ def test_valid_counts_keep_zeros_and_null_genes(spark, data_root):
     assert valid.where(F.col("raw_count") == 0).count() > 0
     assert valid.where(F.col("gene_id").isNull()).count() > 0
     assert valid.count() == valid.distinct().count()
+
+
+def test_staging_deduplicates_the_counts_once(spark, sf0001):
+    from exprflow.plans import pipelines as pipe
+    from exprflow.sources.tables import read_landing
+
+    staged = pipe.stage_all(read_landing(spark, sf0001, "expression_counts"))
+    staged.collect()
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1 or "ReusedExchange" in plan
+
+
+def test_drifted_tables_and_odd_values_fail_loudly(spark, scratch):
+    import pytest
+
+    from exprflow.functions.columns import parse_number
+    from exprflow.sources.tables import read_if_there, read_landing
+
+    spark.range(2).write.parquet(f"{scratch}/gene_lengths.parquet")
+    with pytest.raises(ValueError, match="gene_length"):
+        read_landing(spark, scratch, "gene_lengths")
+    assert read_if_there(spark, f"{scratch}/nothing", "a long") is None
+    values = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "v string")
+    assert [r[0] for r in values.select(parse_number("v")).collect()] == [12.0, None, None]
+
+
+def test_load_marks_do_not_depend_on_the_drivers_time_zone(spark, scratch, monkeypatch):
+    import time
+
+    from exprflow.operators.staging import stageable_load_mark
+
+    # 14:30 UTC on this day falls into the hour that clocks repeat in Auckland.
+    monkeypatch.setenv("TZ", "Pacific/Auckland")
+    time.tzset()
+    try:
+        rows = spark.sql("select 'G' gene_id, 'S' sample_id, 1.0D raw_count, "
+                         "timestamp'2025-04-05 14:30:00 UTC' loaded_at")
+        store = SnapshotStore(spark, f"{scratch}/staged")
+        store.publish(rows, last_batch=1, mark=stageable_load_mark(rows))
+        assert store.latest().mark == 1743863400000000
+        late = store.history().where("abs(unix_micros(published_at) - unix_micros(now())) > 6e8")
+        assert late.count() == 0
+    finally:
+        monkeypatch.undo()
+        time.tzset()
