@@ -413,10 +413,22 @@ def rank_by_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tumor_normal_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship: ranked tumor-versus-normal signatures, stored partitioned and read back."""
+    return _stored_signatures(spark, _signatures(spark, tables_dir)).orderBy("rank_by_change")
+
+
+def length_aware_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signatures as above, from TPM that takes each gene's length into account."""
+    lengths = tb.read_landing(spark, tables_dir, "gene_lengths")
+    normalized, _ = pipe.normalize(_counts(spark, tables_dir), _limits(spark, tables_dir), lengths)
+    sigs = pipe.signature_table(stg.stage(normalized), _sheet(spark, tables_dir))
+    return _stored_signatures(spark, sigs).orderBy("rank_by_change")
+
+
+def _stored_signatures(spark: SparkSession, sigs: DataFrame) -> DataFrame:
+    """Store signatures partitioned by direction and class and read them back, none as well."""
     path = f"{_work(spark, 'signatures')}/signatures"
-    pipe.store_signatures(_signatures(spark, tables_dir), path)
-    return (tb.read_table(spark, path).select(*diff.SIGNATURE_COLUMNS)
-            .orderBy("rank_by_change"))
+    pipe.store_signatures(sigs, path)
+    return tb.read_table(spark, path, sigs.schema).select(*diff.SIGNATURE_COLUMNS)
 
 
 def top_changed_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,9 +439,8 @@ def top_changed_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clustered_signatures_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store signatures partitioned by direction and class; count rows per stored partition."""
-    path = f"{_work(spark, 'signatures')}/signatures"
-    pipe.store_signatures(_signatures(spark, tables_dir), path)
-    return (tb.read_table(spark, path).groupBy("direction", "expression_class")
+    return (_stored_signatures(spark, _signatures(spark, tables_dir))
+            .groupBy("direction", "expression_class")
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
@@ -441,6 +452,13 @@ def signatures_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      _conditions(spark, tables_dir))
 
 
+def signatures_by_tissue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold changes within each recorded tissue, ranked within the tissue."""
+    return diff.signatures_by_tissue(_gene_expression(spark, tables_dir),
+                                     cond.sample_tissues(_sheet(spark, tables_dir)),
+                                     _conditions(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- series-matrix files
 
 def _annotated(spark, d):

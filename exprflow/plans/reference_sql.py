@@ -453,6 +453,29 @@ SELECT series_id, gene_id, mean_log2tpm_tumor, mean_log2tpm_normal, n_tumor_samp
          AS rank_in_series
 FROM paired"""
 
+TISSUE_SIGNATURES = "WITH" + _GENE_EXPRESSION + """,
+tissues AS (
+  SELECT DISTINCT trim(upper(sample_id)) AS sample_id, coalesce(trim(lower(tissue)), 'unknown') AS tissue
+  FROM sample_sheet
+),
+per AS (
+  SELECT t.tissue, e.gene_id, c.condition, avg(e.log2_tpm_plus1) AS m, avg(e.tpm) AS tpm,
+         count(DISTINCT e.sample_id) AS n
+  FROM gene_expression e JOIN tissues t USING (sample_id) JOIN conditions c USING (sample_id)
+  GROUP BY ALL
+),
+paired AS (
+  SELECT t.tissue, t.gene_id, t.m AS mean_log2tpm_tumor, n.m AS mean_log2tpm_normal, t.tpm AS mean_tpm_tumor,
+         n.tpm AS mean_tpm_normal, t.n AS n_tumor_samples, n.n AS n_normal_samples, t.m - n.m AS log2_fold_change
+  FROM per t JOIN per n ON t.tissue = n.tissue AND t.gene_id = n.gene_id
+   AND t.condition = 'TUMOR' AND n.condition = 'NORMAL'
+  WHERE abs(t.m - n.m) > 0.1
+)
+SELECT tissue, gene_id, log2_fold_change, mean_tpm_tumor, mean_tpm_normal, n_tumor_samples, n_normal_samples,
+       row_number() OVER (PARTITION BY tissue ORDER BY round(abs(log2_fold_change), 9) DESC, gene_id)
+         AS rank_in_tissue
+FROM paired"""
+
 # ---------------------------------------------------------------- series-matrix files
 
 _SERIES_LINES = """
