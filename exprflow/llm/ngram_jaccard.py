@@ -174,13 +174,14 @@ def _described(width: int, percent: int):
             for start in range(0, len(batch), SLICE):
                 part = batch.slice(start, SLICE)
                 sizes, ids, keys = [], [], []
-                for s in shingle_sets(part.column("text"), width):
+                for doc_id, s in zip(part.column("doc_id"), shingle_sets(part.column("text"), width)):
                     value = int(_signed(_mixed(np.array([_mixed(s).sum() + np.uint64(len(s))])))[0])
                     sizes.append(len(s))
                     ids.append(value if len(s) else None)
-                    new = len(s) > 0 and value not in seen
+                    new = len(s) > 0 and value not in seen and doc_id.is_valid
                     keys.append(_signed(class_keys(s, percent, bands)) if new else None)
-                    seen.add(value)
+                    if new:
+                        seen.add(value)
                 if len(seen) > 1_000_000:
                     seen.clear()
                 yield pa.RecordBatch.from_arrays(
@@ -319,16 +320,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     described = stored(docs.select("doc_id", "text").mapInArrow(
         _described(width, percent),
         "doc_id long, n_shingles long, set_id long, keys array<long>"), "shingles")
-    keyed = described.where("keys is not null").select(F.explode("keys").alias("key"), "set_id")
-    shared = (keyed.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
+    # Keys carry the short doc_id and not the hash of the set: there are very many of them.
+    leads = described.where("keys is not null")
+    keyed = leads.select(F.explode("keys").alias("key"), "doc_id")
+    shared = (keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
               .where("hub < last").select("key", "hub"))
-    met = keyed.join(shared, "key").where("set_id <> hub").select(
-        F.col("set_id").alias("a"), F.col("hub").alias("b"))
+    met = keyed.join(shared, "key").where("doc_id <> hub").select(
+        F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     regions = components(met)
-    chosen = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"),
-                                             F.first("n_shingles").alias("n"))
-    chosen = stored(chosen.join(regions, chosen["set_id"] == regions["node"])
-                    .select("doc_id", "set_id", "n", F.col("component").alias("region")), "members")
+    # A set that leads in several tasks has the same keys, and so the same region, in each.
+    chosen = stored(leads.join(regions, leads["doc_id"] == regions["node"]).groupBy("set_id")
+                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+                         F.min("component").alias("region")), "members")
     members = (docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id")
                .select("region", "set_id", "n", "text"))
     links = (_cut(stored(members, "members"), width, percent)
