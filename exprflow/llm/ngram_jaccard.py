@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprflow.llm.common import broadcast_if_small, components, stored
@@ -164,8 +164,30 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+def _first_owners(keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[list[int]]]:
+    """Leave every key to the first document that has it.
+
+    Returns each document's remaining keys, and the positions of the documents
+    that own its other keys.
+    """
+    n, flat = len(keys), np.concatenate(keys)
+    owner = np.repeat(np.arange(n), [len(k) for k in keys])
+    _, first, same = np.unique(flat, return_index=True, return_inverse=True)
+    hub = owner[first][same]
+    own = hub == owner
+    left = np.split(flat[own], np.cumsum(np.bincount(owner[own], minlength=n))[:-1])
+    met: list[list[int]] = [[] for _ in range(n)]
+    for link in np.unique(owner[~own] * n + hub[~own]).tolist():
+        met[link // n].append(link % n)
+    return left, met
+
+
 def _described(width: int, percent: int):
-    """Per document its set size, a hash of the set, and its class keys once per task and set."""
+    """Per document its set size, a hash of the set, and its class keys once per task and set.
+
+    A key that several documents of a slice share stays with one of them, its
+    hub there, so that a very common key gives one row a slice.
+    """
     bands = _bands(percent)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,21 +195,26 @@ def _described(width: int, percent: int):
         for batch in batches:
             for start in range(0, len(batch), SLICE):
                 part = batch.slice(start, SLICE)
-                sizes, ids, keys = [], [], []
+                sizes, ids, keys, leads = [], [], [], []
                 for doc_id, s in zip(part.column("doc_id"), shingle_sets(part.column("text"), width)):
                     value = int(_signed(_mixed(np.array([_mixed(s).sum() + np.uint64(len(s))])))[0])
                     sizes.append(len(s))
                     ids.append(value if len(s) else None)
                     new = len(s) > 0 and value not in seen and doc_id.is_valid
-                    keys.append(_signed(class_keys(s, percent, bands)) if new else None)
+                    leads.append(new)
+                    keys.append(class_keys(s, percent, bands) if new else np.zeros(0, np.uint64))
                     if new:
                         seen.add(value)
                 if len(seen) > 1_000_000:
                     seen.clear()
+                left, met = _first_owners(keys)
+                doc_ids = part.column("doc_id").cast(pa.int64())
+                left = [_signed(k) if new else None for k, new in zip(left, leads)]
+                hubs = [[doc_ids[i].as_py() for i in m] for m in met]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "set_id", "keys"])
+                    [doc_ids, pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                     pa.array(left, pa.list_(pa.int64())), pa.array(hubs, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "set_id", "keys", "hubs"])
 
     return run
 
@@ -319,14 +346,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     described = stored(docs.select("doc_id", "text").mapInArrow(
         _described(width, percent),
-        "doc_id long, n_shingles long, set_id long, keys array<long>"), "shingles")
+        "doc_id long, n_shingles long, set_id long, keys array<long>, hubs array<long>"), "shingles")
     # Keys carry the short doc_id and not the hash of the set: there are very many of them.
     leads = described.where("keys is not null")
-    keyed = leads.select(F.explode("keys").alias("key"), "doc_id")
-    shared = (keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-              .where("hub < last").select("key", "hub"))
-    met = keyed.join(shared, "key").where("doc_id <> hub").select(
-        F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    # The window shuffles the keys once; a count by key and a join back would do so twice.
+    hub = F.min("doc_id").over(Window.partitionBy("key"))
+    met = (leads.select(F.explode("keys").alias("key"), "doc_id")
+           .select(F.col("doc_id").alias("a"), hub.alias("b")).where("a <> b")
+           .union(leads.select(F.col("doc_id").alias("a"), F.explode("hubs").alias("b"))))
     regions = components(met)
     # A set that leads in several tasks has the same keys, and so the same region, in each.
     chosen = stored(leads.join(regions, leads["doc_id"] == regions["node"]).groupBy("set_id")
