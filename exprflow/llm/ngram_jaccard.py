@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exprflow.llm.common import broadcast_if_small, components, stored
@@ -36,6 +36,8 @@ from exprflow.llm.common import broadcast_if_small, components, stored
 REGION_DOCS, REGION_SHINGLES = 2_000, 2_000_000
 PIVOTS, CUTS, SEEDS = 8, 3, 6
 SLICE = 500
+#: Characters of text whose class keys, some two million, one task matches at once.
+BUCKET_CHARS = 20_000_000
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -182,11 +184,13 @@ def _first_owners(keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[list[i
     return left, met
 
 
-def _described(width: int, percent: int):
+def _described(width: int, percent: int, buckets: int):
     """Per document its set size, a hash of the set, and its class keys once per task and set.
 
-    A key that several documents of a slice share stays with one of them, its
-    hub there, so that a very common key gives one row a slice.
+    Keys leave in rows of their own, one per slice and bucket of key values: so
+    packed, a key takes about ten bytes of a shuffle. A key that several
+    documents of a slice share stays with one of them, its hub there, so that a
+    very common key is sent once a slice.
     """
     bands = _bands(percent)
 
@@ -209,16 +213,71 @@ def _described(width: int, percent: int):
                     seen.clear()
                 left, met = _first_owners(keys)
                 doc_ids = part.column("doc_id").cast(pa.int64())
-                left = [_signed(k) if new else None for k, new in zip(left, leads)]
-                hubs = [[doc_ids[i].as_py() for i in m] for m in met]
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids, pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                     pa.array(left, pa.list_(pa.int64())), pa.array(hubs, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "set_id", "keys", "hubs"])
+                numbers = doc_ids.fill_null(0).to_numpy()
+                yield _rows(bucket=pa.array(numbers % buckets), doc_id=doc_ids,
+                            n_shingles=pa.array(sizes, pa.int64()), set_id=pa.array(ids, pa.int64()),
+                            leads=pa.array(leads),
+                            hubs=pa.array([numbers[m] for m in met], pa.list_(pa.int64())))
+                flat = np.concatenate(left)
+                bucket = (flat % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                found, begin = np.unique(bucket[order], return_index=True)
+                ends = pa.array([*begin, len(flat)], pa.int32())
+                owners = np.repeat(numbers, [len(k) for k in left])
+                yield _rows(bucket=pa.array(found),
+                            keys=pa.ListArray.from_arrays(ends, _signed(flat[order])),
+                            owners=pa.ListArray.from_arrays(ends, owners[order]))
 
     return run
 
 
+_DOC_COLUMNS = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(),
+                "leads": pa.bool_(), "hubs": pa.list_(pa.int64())}
+_KEY_COLUMNS = {"bucket": pa.int64(), "keys": pa.list_(pa.int64()), "owners": pa.list_(pa.int64())}
+_DOC_SCHEMA = "doc_id long, n_shingles long, set_id long, leads boolean, hubs array<long>"
+_KEY_SCHEMA = "bucket long, keys array<long>, owners array<long>"
+
+
+def _rows(columns: dict[str, pa.DataType] = _DOC_COLUMNS | _KEY_COLUMNS,
+          **values: pa.Array) -> pa.RecordBatch:
+    """A batch with all ``columns``; those without values are null."""
+    length = len(next(iter(values.values())))
+    return pa.RecordBatch.from_arrays(
+        [values[c].cast(t) if c in values else pa.nulls(length, t) for c, t in columns.items()],
+        names=list(columns))
+
+
+def _met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass documents on, and add a row for each document that shares a key with an earlier one.
+
+    Rows come sorted by bucket. Only a bucket's distinct keys are held, each
+    with the first document that has it.
+    """
+    now, keys, owners = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        is_doc = pc.is_valid(batch.column("n_shingles"))
+        yield batch.filter(is_doc).select(list(_DOC_COLUMNS))
+        packed = batch.filter(pc.invert(is_doc)).select(list(_KEY_COLUMNS))
+        buckets = packed.column("bucket").to_numpy()
+        cuts = np.flatnonzero(np.diff(buckets)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(packed)]):
+            if a == b:
+                continue
+            if buckets[a] != now:
+                now, keys, owners = buckets[a], keys[:0], owners[:0]
+            part = packed.slice(a, b - a)
+            docs = np.concatenate([owners, part.column("owners").flatten().to_numpy()])
+            keys, first, same = np.unique(
+                np.concatenate([keys, part.column("keys").flatten().to_numpy()]),
+                return_index=True, return_inverse=True)
+            owners = docs[first]
+            hubs = owners[same]
+            links = pd.DataFrame({"a": docs, "b": hubs})[docs != hubs].drop_duplicates()
+            yield _rows(_DOC_COLUMNS, doc_id=pa.array(links["a"].to_numpy()),
+                        hubs=pa.ListArray.from_arrays(pa.array(range(len(links) + 1), pa.int32()),
+                                                      links["b"].to_numpy()))
+
+
 def _by_region(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by region, as one table per region."""
     held: list[pa.RecordBatch] = []
@@ -342,18 +401,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``width``-word shingles) and ``component_id`` (the least ``doc_id`` of its
     group). Null, empty and white-space texts have no shingles and form groups
     of their own. Repeated rows and equal texts are in one group. Further
-    columns are ignored; an empty table gives an empty result.
+    columns are ignored; an empty table gives an empty result. ``docs`` should
+    be a stored table, so that a task that runs again sees its rows in the same
+    order.
     """
-    described = stored(docs.select("doc_id", "text").mapInArrow(
-        _described(width, percent),
-        "doc_id long, n_shingles long, set_id long, keys array<long>, hubs array<long>"), "shingles")
-    # Keys carry the short doc_id and not the hash of the set: there are very many of them.
-    leads = described.where("keys is not null")
-    # The window shuffles the keys once; a count by key and a join back would do so twice.
-    hub = F.min("doc_id").over(Window.partitionBy("key"))
-    met = (leads.select(F.explode("keys").alias("key"), "doc_id")
-           .select(F.col("doc_id").alias("a"), hub.alias("b")).where("a <> b")
-           .union(leads.select(F.col("doc_id").alias("a"), F.explode("hubs").alias("b"))))
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    found = stored(
+        docs.select("doc_id", "text")
+        .mapInArrow(_described(width, percent, size // BUCKET_CHARS + 1),
+                    f"{_DOC_SCHEMA}, {_KEY_SCHEMA}")
+        .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_met, _DOC_SCHEMA),
+        "shingles")
+    described = found.where("n_shingles is not null")
+    leads = described.where("leads")
+    met = found.select(F.col("doc_id").alias("a"), F.explode("hubs").alias("b"))
     regions = components(met)
     # A set that leads in several tasks has the same keys, and so the same region, in each.
     chosen = stored(leads.join(regions, leads["doc_id"] == regions["node"]).groupBy("set_id")
