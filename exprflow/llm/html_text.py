@@ -4,7 +4,8 @@ Every block element is content or not. Its own features (tag, names, links,
 length) speak for one or the other, and so does its parent's label. Sum-product
 messages go up the tree and down again and give each element's exact
 probability. The weights are counted on labelled pages: those that mark their
-article in HTML itself.
+article in HTML itself. A few fixed counts come first, so that articles are also
+found where no page is marked.
 """
 
 from __future__ import annotations
@@ -40,6 +41,16 @@ AROUND = re.compile(r"(^|[^a-z])(ad|ads|advert\w*|sponsor\w*|promo\w*|banner|coo
                     r"newsletter|signup|login|search|pagination|pager|widget\w*|toolbar|legal|copyright)([^a-z]|$)")
 COMMENTS = re.compile(r"comment|disqus|replies")
 INSIDE = re.compile(r"(^|[^a-z])(article|content|post|entry|story|body|main|text)([^a-z]|$)")
+#: Start tags that mark an article.
+MARKS = r"(?i)<(article|main)[\s/>]"
+#: Counts to start from, of 100 elements around articles and 100 of articles.
+START = {
+    "label": (100, 100), "tag p": (10, 60), "tag h1": (1, 4), "tag h2": (3, 8), "tag blockquote": (0, 2),
+    "tag div": (45, 12), "tag ul": (10, 3), "tag li": (25, 8), "inside True": (3, 15), "inside False": (97, 85),
+    "length 0": (50, 20), "length 1": (5, 1), "length 2": (5, 1), "length 3": (5, 1), "length 4": (25, 21),
+    "length 5": (5, 17), "length 6": (2, 13), "length 7": (1, 10), "length 8": (2, 16),
+    "links none": (50, 20), "links 0": (15, 70), "links 1": (5, 6), "links 2": (5, 2), "links 3": (25, 2)}
+START_PAIRS = {"pair 0 0": 95, "pair 0 1": 5, "pair 1 0": 2, "pair 1 1": 98}
 
 
 class Element:
@@ -203,13 +214,22 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       pa.array(list(counts.values()), pa.int64())], names=["what", "n"])
 
 
+def starting_counts() -> Counter:
+    """The fixed counts that a model starts from."""
+    counts = Counter(START_PAIRS)
+    for what, both in START.items():
+        for label, n in enumerate(both):
+            counts[f"label {label}" if what == "label" else f"{label} {what}"] = n
+    return counts
+
+
 def train_content_model(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> ContentModel:
     """Count the model's weights on about ``training_pages`` pages that mark their article."""
-    marked = pages.select("page_id", "html").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    every = max(1.0, pages.count() / training_pages)
+    marked = pages.select("page_id", "html").where(F.col("html").rlike(MARKS))
+    every = max(1.0, marked.count() / training_pages)
     sample = marked.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 20)) < (1 << 20) / every)
     counts = sample.mapInArrow(_counted, "what string, n long").groupBy("what").agg(F.sum("n").alias("n"))
-    return ContentModel({r.what: r.n for r in counts.collect()})
+    return ContentModel(starting_counts() + Counter({r.what: r.n for r in counts.collect()}))
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:

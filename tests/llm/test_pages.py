@@ -50,6 +50,20 @@ def test_articles_also_on_pages_that_do_not_mark_them(spark):
     assert html_text.extract_main_text(df.limit(0), model).count() == 0
 
 
+ARTICLE = ("Head A long paragraph of the article with many words in it, as usual. "
+           "Another long paragraph of the article with many words in it.")
+
+
+def test_articles_where_no_page_or_few_pages_are_marked(spark):
+    df = pages(spark, [OTHER, "<p>Only one paragraph, without any mark, but with enough words for a text.</p>"])
+    model = html_text.train_content_model(df)
+    got = {r.page_id: r.text for r in html_text.extract_main_text(df, model).collect()}
+    assert got == {0: ARTICLE, 1: "Only one paragraph, without any mark, but with enough words for a text."}
+    rare = pages(spark, [PAGE.format(i=i) for i in range(20)] + ["<p>x</p>"] * 2_000)
+    few = html_text.train_content_model(pages(spark, [PAGE.format(i=i) for i in range(20)]), 20)
+    assert html_text.train_content_model(rare, 20).seen == few.seen
+
+
 def test_probabilities_equal_a_sum_over_all_labellings():
     from itertools import product
     from math import exp
