@@ -26,8 +26,12 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data dfn em font i in
                    "small span strike strong sub sup time tt u var wbr del img br".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text never is part of an article.
-HIDDEN = frozenset("script style noscript template head title nav footer aside form button select "
-                   "textarea iframe svg canvas object menu dialog".split())
+HIDDEN = frozenset("script style noscript template head title button select textarea iframe svg canvas "
+                   "object".split())
+#: Elements around an article, unless they hold it.
+OUTSIDE = frozenset("nav footer aside form menu dialog".split())
+#: What a head may hold; any other start tag ends it.
+IN_HEAD = frozenset("head base link meta title script style noscript template".split())
 ARTICLE = frozenset(("article", "main"))
 #: Elements that a start tag of the key ends, as HTML lets their end tags be left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -47,6 +51,7 @@ MARKS = r"(?i)<(article|main)[\s/>]"
 START = {
     "label": (100, 100), "tag p": (10, 60), "tag h1": (1, 4), "tag h2": (3, 8), "tag blockquote": (0, 2),
     "tag div": (45, 12), "tag ul": (10, 3), "tag li": (25, 8), "inside True": (3, 15), "inside False": (97, 85),
+    "part around": (50, 0), "part comments": (20, 0), "part other": (30, 100),
     "length 0": (50, 20), "length 1": (5, 1), "length 2": (5, 1), "length 3": (5, 1), "length 4": (25, 21),
     "length 5": (5, 17), "length 6": (2, 13), "length 7": (1, 10), "length 8": (2, 16),
     "links none": (50, 20), "links 0": (15, 70), "links 1": (5, 6), "links 2": (5, 2), "links 3": (25, 2)}
@@ -56,10 +61,11 @@ START_PAIRS = {"pair 0 0": 95, "pair 0 1": 5, "pair 1 0": 2, "pair 1 1": 98}
 class Element:
     """A block element: its parent's position, its features, and its runs of text."""
 
-    __slots__ = ("tag", "parent", "names", "hidden", "length", "linked")
+    __slots__ = ("tag", "parent", "names", "part", "hidden", "outside", "length", "linked")
 
-    def __init__(self, tag: str, parent: int, names: str, hidden: bool):
-        self.tag, self.parent, self.names, self.hidden = tag, parent, names, hidden
+    def __init__(self, tag: str, parent: int, names: str, hidden: bool, outside: bool = False):
+        self.tag, self.parent, self.names, self.hidden, self.outside = tag, parent, names, hidden, outside
+        self.part = _part(tag, names)
         self.length = self.linked = 0
 
 
@@ -76,6 +82,37 @@ class PageTree(HTMLParser):
         self.feed(html)
         self.close()
         self._end_run()
+        self._place()
+
+    def _holders(self) -> set[int]:
+        """The elements around the article: its mark's, or else those with over half of the text."""
+        size, titled = [0 if e.hidden else max(0, e.length - e.linked) for e in self.elements], set()
+        for i in range(len(self.elements) - 1, 0, -1):
+            e = self.elements[i]
+            if e.tag == "h1" or i in titled:
+                titled.add(e.parent)
+            if e.hidden or e.outside and e.tag != "form" or e.part == "comments" and i not in titled:
+                size[i] = 0
+            size[e.parent] += size[i]
+        marks = [i for i, e in enumerate(self.elements) if e.tag in ARTICLE and size[i]]
+        if not marks:
+            return {i for i, n in enumerate(size) if 2 * n > size[0]}
+        at, holders = max(marks, key=size.__getitem__), set()
+        while at >= 0:
+            holders.add(at)
+            at = self.elements[at].parent
+        return holders
+
+    def _place(self) -> None:
+        """Pass on what parts elements lie in; those that hold the article aren't around it."""
+        holders = self._holders()
+        for i, e in enumerate(self.elements[1:], 1):
+            above = self.elements[e.parent]
+            if i in holders:
+                e.part = "other"
+            elif above.part != "other":
+                e.part = above.part
+            e.hidden = e.hidden or above.hidden or e.outside and i not in holders
 
     def _end_run(self) -> None:
         text = " ".join("".join(self.held).split())
@@ -94,6 +131,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and any(t == "head" for t, _ in self.open[1:3]):
+            self._close(("head",), ("noscript", "template"))
         if tag in INLINE:
             self.links += tag == "a"
             if tag in ("br", "img", "wbr"):
@@ -108,10 +147,10 @@ class PageTree(HTMLParser):
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role", "aria-label")).lower()
         parent = self.open[-1][1]
-        hidden = (self.elements[parent].hidden or tag in HIDDEN or _is_around(tag, names)
-                  or tag == "header" and not any(t in ARTICLE for t, _ in self.open)
+        hidden = (self.elements[parent].hidden or tag in HIDDEN
                   or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs))
-        self.elements.append(Element(tag, parent, names, hidden))
+        outside = tag in OUTSIDE or tag == "header" and not any(t in ARTICLE for t, _ in self.open)
+        self.elements.append(Element(tag, parent, names, hidden, outside))
         self.open.append((tag, len(self.elements) - 1))
 
     def handle_endtag(self, tag: str) -> None:
@@ -126,16 +165,19 @@ class PageTree(HTMLParser):
             self.elements[self.open[-1][1]].linked += len(data)
 
 
-def _is_around(tag: str, names: str) -> bool:
-    """Whether an element's names say that it is no part of an article."""
-    return tag not in ("html", "body", *ARTICLE) and bool(
-        COMMENTS.search(names) or AROUND.search(names) and not INSIDE.search(names))
+def _part(tag: str, names: str) -> str:
+    """The part of a page that an element's names speak of."""
+    if tag in ("html", "body", "main") or not names:
+        return "other"
+    if COMMENTS.search(names):
+        return "comments"
+    return "around" if tag != "article" and AROUND.search(names) and not INSIDE.search(names) else "other"
 
 
 def features(e: Element) -> list[str]:
     """What speaks for or against an element being content."""
     share = min(3, 4 * e.linked // max(1, e.length))
-    return [f"tag {e.tag}", f"inside {bool(INSIDE.search(e.names))}",
+    return [f"tag {e.tag}", f"inside {bool(INSIDE.search(e.names))}", f"part {e.part}",
             f"length {min(12, e.length).bit_length() if e.length < 12 else 4 + min(4, e.length // 60)}",
             f"links {share if e.length else 'none'}"]
 
@@ -148,7 +190,7 @@ def _labels(tree: PageTree) -> list[bool] | None:
     labels: list[bool] = []
     for i, e in enumerate(tree.elements):
         inside = marked[i] or e.parent >= 0 and labels[e.parent]
-        labels.append(inside and not e.hidden)
+        labels.append(inside and not e.hidden and e.part == "other")
     return labels
 
 

@@ -64,6 +64,20 @@ def test_articles_where_no_page_or_few_pages_are_marked(spark):
     assert html_text.train_content_model(rare, 20).seen == few.seen
 
 
+def test_wrappers_do_not_hide_the_article_they_hold():
+    text = "A long paragraph of the article with many words in it, as usual."
+    side = "<div class=sidebar><p>Side note with several words</p></div><div id=comments><p>I disagree.</p></div>"
+    model = html_text.ContentModel(html_text.starting_counts())
+    for before, after in [("<div class='layout has-sidebar'><article>", "</article>{}</div>"),
+                          ("<div class='layout has-sidebar'><div>", "</div>{}</div>"),
+                          ("<form id=aspnetForm action=/><div>", "</div>{}</form>"),
+                          ("<html><head><title>T</title><body><div>", "</div>{}"),
+                          ("<html><head><title>T</title><div>", "</div>{}"),
+                          ("<aside><article>", "</article></aside>{}")]:
+        page = f"{before}<p>{text}</p><p>{text}</p>{after.format(side)}"
+        assert html_text.main_text(page, model) == f"{text} {text}", page
+
+
 def test_probabilities_equal_a_sum_over_all_labellings():
     from itertools import product
     from math import exp
