@@ -4,17 +4,21 @@ Numbers, names and units of a text are replaced by typed placeholders, and
 every window of ``WINDOW`` template words is hashed and joined with those of the
 benchmark. A question with new numbers or names has the same template. It only
 counts if its slots are consistent: equal values in the benchmark item are
-equal in the document too. All of it runs as built-in SQL expressions.
+equal in the document too. Windows of the words themselves are joined as well;
+they find what has too few ordinary words for a template. All of it runs as
+built-in SQL expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exprflow.llm.common import broadcast_if_small, stored, without_ids
 
-#: Template words in a window, and how many of a benchmark window must be ordinary words.
+#: Words in a window, and how many of them must be ordinary words for a match by template.
 WINDOW, PLAIN = 8, 5
 #: Template words in a row that make a leak; a shorter item must be there in full.
 LEAST_WORDS = 12
@@ -28,14 +32,16 @@ NAME_MARK, UNIT_MARK = "\x01", "\x02"
 #: A capitalised word that follows another word or a comma, and a unit that follows a number.
 NAME_AT = r"(?<=[\p{L}\p{M}0-9,;:][\x20\n])(?=\p{Lu}\p{Ll})"
 UNIT_AT = rf"(?i)(?<=[0-9]\x20?)(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}]))"
+#: Characters of scripts without spaces between words; each counts as a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF]"
 WORD = rf"[0-9]+(?:[.,][0-9]+)*|[{NAME_MARK}{UNIT_MARK}]?[\p{{L}}\p{{M}}]+"
 
 
 def marked_words(text: Column) -> Column:
     """The lower-case words and numbers of a whole text, names and units with their mark."""
     # The text is marked and lower-cased as a whole: a function call per word costs far more.
-    marked = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), NAME_AT, NAME_MARK),
-                              UNIT_AT, UNIT_MARK)
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, " $0 ")
+    marked = F.regexp_replace(F.regexp_replace(spaced, NAME_AT, NAME_MARK), UNIT_AT, UNIT_MARK)
     return F.regexp_extract_all(F.lower(marked), F.lit(WORD), F.lit(0))
 
 
@@ -46,20 +52,29 @@ def template(word: Column) -> Column:
             .when(first.between("0", "9"), NUMBER).otherwise(word))
 
 
-def template_windows(table: DataFrame, key: str, step: int = 1) -> DataFrame:
-    """(key, at, window): position and hash of the template windows of every whole text.
+def plain(word: Column) -> Column:
+    """The lower-case word itself, without the mark of names and units."""
+    return F.ltrim(word, F.lit(NAME_MARK + UNIT_MARK))
+
+
+def text_windows(table: DataFrame, key: str, short: Iterable[int] = ()) -> DataFrame:
+    """(key, at, typed, window): position and hash of the windows at every word of every whole text.
 
-    With a ``step``, every run of ``WINDOW`` + ``step`` - 1 words still holds a whole window.
+    There is one of template words (``typed``) and one of the words themselves, and
+    further ones of the words themselves for each width in ``short``. Windows at the
+    end of a text have fewer words.
     """
-    coded = table.select(key, F.transform(marked_words(F.col("text")), lambda w: F.xxhash64(template(w))
-                                          ).alias("codes"))
+    words = table.select(key, marked_words(F.col("text")).alias("words"))
     # No filter on the size here: Spark would push it below and evaluate everything above twice.
-    starts = F.when(F.size("codes") >= WINDOW, F.sequence(F.lit(0), F.size("codes") - WINDOW, F.lit(step))
-                    ).otherwise(F.array().cast("array<int>"))
-    windows = F.posexplode(F.transform(starts, lambda i: F.xxhash64(
-        *(F.get("codes", i + k) for k in range(WINDOW)))))
-    return coded.select(key, windows.alias("nth", "window")).select(
-        key, (F.col("nth") * step).alias("at"), "window")
+    codes = words.select(key, F.transform("words", lambda w: F.xxhash64(template(w))).alias("types"),
+                         F.transform("words", lambda w: F.xxhash64(plain(w))).alias("exact"))
+
+    def windows(codes: str, width: int) -> Column:
+        return F.transform(codes, lambda _, i: F.xxhash64(*(F.get(codes, i + k) for k in range(width))))
+
+    every = F.concat(windows("types", WINDOW), *(windows("exact", k) for k in (WINDOW, *short)))
+    return (codes.select(key, F.size("types").alias("n"), F.posexplode(every).alias("nth", "window"))
+            .select(key, (F.col("nth") % F.col("n")).alias("at"), (F.col("nth") < F.col("n")).alias("typed"), "window"))
 
 
 def _longest_run() -> Column:
@@ -81,19 +96,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns one row per (``doc_id``, ``item_id``): ``n_words``, the template words
     in a row that they share, and ``changed``, whether slots have other values. A
     leak has at least ``LEAST_WORDS`` words or the whole item; items of fewer than
-    ``WINDOW`` words can't be told from chance and are ignored. Null and empty
+    ``WINDOW`` words must be there whole and verbatim. Null and empty
     texts match nothing, repeated rows count once, further columns are ignored,
     and empty tables give an empty result.
     """
     asked = benchmark.where("item_id is not null").select("item_id", "text").distinct()
     items = stored(asked.select("item_id", marked_words(F.col("text")).alias("asked")), "items")
-    plain = F.size(F.filter(F.slice("asked", F.col("at") + 1, WINDOW), lambda w: template(w) == w))
-    windows = (template_windows(asked, "item_id").join(items, "item_id").where(plain >= PLAIN)
+    ordinary = F.size(F.filter(F.slice("asked", F.col("at") + 1, WINDOW), lambda w: template(w) == w))
+    full = F.col("at") + WINDOW <= F.size("asked")
+    usable = F.when(F.col("typed"), full & (ordinary >= PLAIN)).otherwise(full | (F.col("at") == 0))
+    windows = (text_windows(asked, "item_id").join(items, "item_id").where(usable)
                .select("item_id", F.col("at").alias("item_at"), "window").distinct())
     windows = broadcast_if_small(stored(windows, "windows"))
-    shortest = items.where(F.size("asked") >= WINDOW).agg(F.min(F.size("asked"))).first()[0] or WINDOW
-    step = min(LEAST_WORDS, shortest) - WINDOW + 1
-    hits = (template_windows(docs, "doc_id", step).join(windows, "window").where("doc_id is not null")
+    short = items.select(F.size("asked").alias("n")).where(F.col("n").between(1, WINDOW - 1)).distinct()
+    hits = (text_windows(docs, "doc_id", sorted(r.n for r in short.collect())).join(windows, "window").where("doc_id is not null")
             .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     hits = stored(hits, "hits")
     found = broadcast_if_small(stored(hits.select("doc_id").distinct(), "hits"))
@@ -105,12 +121,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = F.filter(F.arrays_zip(
         F.slice("asked", F.col("begin") + 1, F.col("n_words")).alias("asked"),
         F.slice("here", F.greatest(F.col("begin") + F.col("shift") + 1, F.lit(1)), F.col("n_words")).alias("here")),
-        lambda p: template(p["asked"]).isin(NUMBER, NAME))
+        lambda p: template(p["asked"]).isin(NUMBER, NAME, UNIT))
     both = runs.withColumn("pairs", F.array_distinct(pairs))
     kinds = [F.size(F.array_distinct(F.col("pairs")[side])) for side in ("asked", "here")]
     consistent = (F.size("pairs") == kinds[0]) & (F.size("pairs") == kinds[1])
     changed = F.exists("pairs", lambda p: p["asked"] != p["here"])
-    return (both.where(consistent | ~changed).groupBy("doc_id", "item_id")
+    return (both.where(~changed | consistent & (F.size("asked") >= WINDOW)).groupBy("doc_id", "item_id")
             .agg(F.max("n_words").alias("n_words"), F.min(changed).alias("changed")))
 
 

@@ -171,6 +171,17 @@ def test_quality_rules_learn_from_statistics(spark):
     assert quality_rules.train_quality_rules(docs, labels.limit(0)).rules == ()
 
 
+def test_leaks_of_numbers_short_items_and_unspaced_scripts(spark):
+    numbers = "Add 12 kg, 7 kg, 19 m, 4 m, 88 s, 3 s, 51 g and 6 g."
+    few = "sum 3 4 5 6 of these four small numbers 7 8 9"
+    items = spark.createDataFrame([(1, numbers), (2, "Who wrote Faust?"), (3, "水的化学式是什么"), (4, few)],
+                                  "item_id long, text string")
+    texts = [f"Before it. {numbers} After it.", "They asked: who wrote Faust? Nobody knew.", "Who wrote Hamlet?",
+             "请问水的化学式是什么呢", *("word " * i + few + " end" for i in range(5))]
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, texts), items).collect()}
+    assert got == {(0, 1), (1, 2), (3, 3), *((i, 4) for i in range(4, 9))}
+
+
 QUESTION = "Tom has 5 apples and gives 2 of them to Ann. How many apples does Tom have left after 3 days at home?"
 
 
