@@ -5,8 +5,8 @@ every window of ``WINDOW`` template words is hashed and joined with those of the
 benchmark. A question with new numbers or names has the same template. It only
 counts if its slots are consistent: equal values in the benchmark item are
 equal in the document too. Windows of the words themselves are joined as well;
-they find what has too few ordinary words for a template. All of it runs as
-built-in SQL expressions.
+they find what has too few ordinary words for a template, and copies in other
+letter case, where names can't be told. All of it runs as built-in SQL expressions.
 """
 
 from __future__ import annotations
@@ -80,7 +80,8 @@ def text_windows(table: DataFrame, key: str, short: Iterable[int] = ()) -> DataF
 def _longest_run() -> Column:
     """Length and end of the longest run of template words in which item and text agree."""
     def step(acc: Column, i: Column) -> Column:
-        same = template(F.get("asked", i)) == template(F.get("here", i + F.col("shift")))
+        asked, here = F.get("asked", i), F.get("here", i + F.col("shift"))
+        same = (template(asked) == template(here)) | (plain(asked) == plain(here))
         run = F.when(same, acc["run"] + 1).otherwise(0)
         longer = run > acc["n"]
         return F.struct(run.alias("run"), F.when(longer, run).otherwise(acc["n"]).alias("n"),
@@ -125,7 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     both = runs.withColumn("pairs", F.array_distinct(pairs))
     kinds = [F.size(F.array_distinct(F.col("pairs")[side])) for side in ("asked", "here")]
     consistent = (F.size("pairs") == kinds[0]) & (F.size("pairs") == kinds[1])
-    changed = F.exists("pairs", lambda p: p["asked"] != p["here"])
+    changed = F.exists("pairs", lambda p: plain(p["asked"]) != plain(p["here"]))
     return (both.where(~changed | consistent & (F.size("asked") >= WINDOW)).groupBy("doc_id", "item_id")
             .agg(F.max("n_words").alias("n_words"), F.min(changed).alias("changed")))
 

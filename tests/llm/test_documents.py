@@ -193,7 +193,7 @@ def test_leaks_verbatim_and_with_other_values(spark):
              "Tom has 5 apples and gives nothing away.", None, "", "filler words only " * 5_000]
     docs = table(spark, texts)
     got = {r.doc_id: r.changed for r in decontamination.find_leaks(docs, items).where("n_words > 15").collect()}
-    assert got.pop(0) is False and got.pop(2) is True and set(got) <= {1}
+    assert got == {0: False, 1: False, 2: True}
     kept = decontamination.without_leaks(docs, items)
     assert kept.columns == docs.columns and {5, 6, 7} <= {r.doc_id for r in kept.collect()}
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
