@@ -48,19 +48,20 @@ def marked_words(text: Column) -> Column:
 def template(word: Column) -> Column:
     """The typed placeholder of a number, name or unit; other words as they are."""
     first = F.substring(word, 1, 1)
-    return (F.when(first == NAME_MARK, NAME).when(first == UNIT_MARK, UNIT)
+    # Letters come after digits and marks; most words need only the first test.
+    return (F.when(word >= "a", word).when(first == NAME_MARK, NAME).when(first == UNIT_MARK, UNIT)
             .when(first.between("0", "9"), NUMBER).otherwise(word))
 
 
 def plain(word: Column) -> Column:
     """The lower-case word itself, without the mark of names and units."""
-    return F.ltrim(word, F.lit(NAME_MARK + UNIT_MARK))
+    return F.when(word >= "a", word).otherwise(F.ltrim(word, F.lit(NAME_MARK + UNIT_MARK)))
 
 
 def text_windows(table: DataFrame, key: str, short: Iterable[int] = ()) -> DataFrame:
     """(key, at, typed, window): position and hash of the windows at every word of every whole text.
 
-    There is one of template words (``typed``) and one of the words themselves, and
+    There is one of template words (``typed``) and, if it differs, one of the words themselves, and
     further ones of the words themselves for each width in ``short``. Windows at the
     end of a text have fewer words.
     """
@@ -72,22 +73,36 @@ def text_windows(table: DataFrame, key: str, short: Iterable[int] = ()) -> DataF
     def windows(codes: str, width: int) -> Column:
         return F.transform(codes, lambda _, i: F.xxhash64(*(F.get(codes, i + k) for k in range(width))))
 
-    every = F.concat(windows("types", WINDOW), *(windows("exact", k) for k in (WINDOW, *short)))
+    # Without numbers, names and units both kinds are the same, and one is enough.
+    exact = F.when(F.col("types") == F.col("exact"), F.array().cast("array<bigint>")).otherwise(windows("exact", WINDOW))
+    every = F.concat(windows("types", WINDOW), exact, *(windows("exact", k) for k in short))
     return (codes.select(key, F.size("types").alias("n"), F.posexplode(every).alias("nth", "window"))
             .select(key, (F.col("nth") % F.col("n")).alias("at"), (F.col("nth") < F.col("n")).alias("typed"), "window"))
 
 
+def _earlier() -> Column:
+    """For each number and name of an item, where its value was last; else its own position."""
+    return F.transform("asked", lambda w, i: F.when(template(w).isin(NUMBER, NAME), i - F.array_position(
+        F.reverse(F.slice("asked", 1, i)), w).cast("int")).otherwise(i))
+
+
 def _longest_run() -> Column:
-    """Length and end of the longest run of template words in which item and text agree."""
+    """Length and end of the longest run of words in which item and text agree.
+
+    Within a run, equal values of the item are equal in the text. Where they aren't,
+    a new run begins after the earlier one of the two.
+    """
     def step(acc: Column, i: Column) -> Column:
         asked, here = F.get("asked", i), F.get("here", i + F.col("shift"))
         same = (template(asked) == template(here)) | (plain(asked) == plain(here))
-        run = F.when(same, acc["run"] + 1).otherwise(0)
-        longer = run > acc["n"]
-        return F.struct(run.alias("run"), F.when(longer, run).otherwise(acc["n"]).alias("n"),
+        last = F.get("earlier", i)
+        kept = (last < acc["begin"]) | (plain(F.get("here", last + F.col("shift"))) == plain(here))
+        begin = F.when(same & kept, acc["begin"]).when(same, last + 1).otherwise(i + 1)
+        longer = i + 1 - begin > acc["n"]
+        return F.struct(begin.alias("begin"), F.when(longer, i + 1 - begin).otherwise(acc["n"]).alias("n"),
                         F.when(longer, i + 1).otherwise(acc["end"]).alias("end"))
 
-    start = F.struct(F.lit(0).alias("run"), F.lit(0).alias("n"), F.lit(0).alias("end"))
+    start = F.struct(F.lit(0).alias("begin"), F.lit(0).alias("n"), F.lit(0).alias("end"))
     return F.aggregate(F.sequence(F.lit(0), F.size("asked") - 1), start, step)
 
 
@@ -102,10 +117,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     and empty tables give an empty result.
     """
     asked = benchmark.where("item_id is not null").select("item_id", "text").distinct()
-    items = stored(asked.select("item_id", marked_words(F.col("text")).alias("asked")), "items")
+    items = asked.select("item_id", marked_words(F.col("text")).alias("asked"))
+    items = stored(items.select("*", _earlier().alias("earlier")), "items")
     ordinary = F.size(F.filter(F.slice("asked", F.col("at") + 1, WINDOW), lambda w: template(w) == w))
-    full = F.col("at") + WINDOW <= F.size("asked")
-    usable = F.when(F.col("typed"), full & (ordinary >= PLAIN)).otherwise(full | (F.col("at") == 0))
+    whole = (F.col("at") + WINDOW <= F.size("asked")) | (F.col("at") == 0)
+    usable = whole & (~F.col("typed") | (ordinary >= F.least(F.lit(PLAIN), F.size("asked"))))
     windows = (text_windows(asked, "item_id").join(items, "item_id").where(usable)
                .select("item_id", F.col("at").alias("item_at"), "window").distinct())
     windows = broadcast_if_small(stored(windows, "windows"))
@@ -119,16 +135,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     runs = stored(hits.join(texts, "doc_id").join(items, "item_id").withColumn("run", _longest_run()), "runs")
     runs = runs.select("*", F.col("run.n").alias("n_words"), (F.col("run.end") - F.col("run.n")).alias("begin")
                        ).where(F.col("n_words") >= F.least(F.lit(LEAST_WORDS), F.size("asked")))
-    pairs = F.filter(F.arrays_zip(
+    pairs = F.arrays_zip(
         F.slice("asked", F.col("begin") + 1, F.col("n_words")).alias("asked"),
-        F.slice("here", F.greatest(F.col("begin") + F.col("shift") + 1, F.lit(1)), F.col("n_words")).alias("here")),
-        lambda p: template(p["asked"]).isin(NUMBER, NAME, UNIT))
-    both = runs.withColumn("pairs", F.array_distinct(pairs))
-    kinds = [F.size(F.array_distinct(F.col("pairs")[side])) for side in ("asked", "here")]
-    consistent = (F.size("pairs") == kinds[0]) & (F.size("pairs") == kinds[1])
-    changed = F.exists("pairs", lambda p: plain(p["asked"]) != plain(p["here"]))
-    return (both.where(~changed | consistent & (F.size("asked") >= WINDOW)).groupBy("doc_id", "item_id")
-            .agg(F.max("n_words").alias("n_words"), F.min(changed).alias("changed")))
+        F.slice("here", F.greatest(F.col("begin") + F.col("shift") + 1, F.lit(1)), F.col("n_words")).alias("here"))
+    changed = F.exists(pairs, lambda p: plain(p["asked"]) != plain(p["here"]))
+    return (runs.select("doc_id", "item_id", "asked", "n_words", changed.alias("changed"))
+            .where(~F.col("changed") | (F.size("asked") >= WINDOW)).groupBy("doc_id", "item_id")
+            .agg(F.max("n_words").alias("n_words"), F.min("changed").alias("changed")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -193,8 +193,19 @@ def test_leaks_verbatim_and_with_other_values(spark):
              "Tom has 5 apples and gives nothing away.", None, "", "filler words only " * 5_000]
     docs = table(spark, texts)
     got = {r.doc_id: r.changed for r in decontamination.find_leaks(docs, items).where("n_words > 15").collect()}
-    assert got == {0: False, 1: False, 2: True}
+    # Two names may become one; the rule is only that one name doesn't become two.
+    assert got == {0: False, 1: False, 2: True, 3: True}
     kept = decontamination.without_leaks(docs, items)
     assert kept.columns == docs.columns and {5, 6, 7} <= {r.doc_id for r in kept.collect()}
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_equal_values_must_stay_equal_within_a_leak(spark):
+    first, last = "a box holds 5 red balls and 2 blue balls", "so how many balls of the 5 red ones are left over in there"
+    items = spark.createDataFrame([(1, f"{first} {last}")], "item_id long, text string")
+    texts = [f"{first} {last}".replace("5", "4").replace("2", "4"), f"{first} {last.replace('5', '6')}",
+             f"{first.replace('5', '7')} so how many balls of the 8 red"]
+    got = {r.doc_id: (r.n_words, r.changed) for r in decontamination.find_leaks(table(spark, texts), items).collect()}
+    # The second has one of two equal numbers altered; the run after the first of them counts.
+    assert got == {0: (24, True), 1: (20, True), 2: (16, True)}
