@@ -2,9 +2,10 @@
 
 Matches of the fixed patterns are seeds. The words around an identifier-like
 string are its lexical pattern. Spark scores the graph of patterns and strings
-in turns: a pattern is as good as the share of its strings that are known to be
-personal data, and a string as good as its best pattern. Strings that good
-patterns vouch for are identifiers that no fixed pattern knows.
+in turns: a pattern is good if it has enough strings that are known to be personal
+data, and few that clearly are something else, such as dates and amounts. Strings
+that are neither don't count. Those that good patterns vouch for are identifiers
+that no fixed pattern knows, and are known in the next turn.
 """
 
 from __future__ import annotations
@@ -27,7 +28,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: An identifier-like string: at least five digits, or an at sign, within one word.
 LIKELY = re.compile(r"[^\x20\x09-\x0D]++")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: Different strings that a pattern must have, its least score, and turns of scoring.
+#: Strings that clearly are no identifiers: dates and times, amounts, spans of years, and web addresses.
+OTHER = (r"^([0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}([t_].*)?|[0-9]{1,2}[-/.][0-9]{1,2}[-/.]([0-9]{2}|[0-9]{4})|"
+         r"[0-9]{1,2}:[0-9]{2}:[0-9]{2}.*|[1-9][0-9]{0,2}([,.'][0-9]{3})+([.,][0-9]{1,2})?|[0-9]+[.,][0-9]+|"
+         r"[1-9][0-9]*000|(1[0-9]|20)[0-9]{2}[-/\u2013]((1[0-9]|20)?[0-9]{2})|(https?:|www[.]).*)$")
+#: Different known strings that a pattern must have, their least share without unknown ones, and turns.
 SUPPORT, CONFIDENCE, TURNS = 5, 0.9, 3
 OUT_ROWS = 2_000
 
@@ -121,22 +126,27 @@ def _scanned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(found, pa.list_(near))], names=["doc_id", "base", "near"])
 
 
+def _good_patterns(graph: DataFrame, values: DataFrame) -> DataFrame:
+    """Patterns with enough known identifiers and few strings that clearly are something else."""
+    known, other = F.count_if("known"), F.count_if(~F.col("known") & F.col("other"))
+    return (graph.join(values, "value").groupBy("pattern").agg(known.alias("n"), other.alias("wrong"))
+            .where((F.col("n") >= SUPPORT) & (F.col("n") >= CONFIDENCE * (F.col("n") + F.col("wrong"))))
+            .select("pattern", F.lit(True).alias("good")))
+
+
 def _vouched(near: DataFrame) -> DataFrame:
     """(pattern, value) pairs that a good pattern vouches for, after some turns of scoring."""
     graph = stored(near.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "contexts")
     wide = graph.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT)
-    graph = stored(graph.join(wide.select("pattern"), "pattern", "left_semi"), "contexts")
-    values = graph.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
+    graph = stored(graph.join(wide.select("pattern"), "pattern", "left_semi")
+                   .withColumn("other", F.col("value").rlike(OTHER)), "contexts")
+    values = graph.groupBy("value").agg(F.max("seed").alias("known"))
     for _ in range(TURNS):
-        patterns = graph.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("belief"))
-        values = (graph.join(patterns, "pattern").groupBy("value")
-                  .agg(F.greatest(F.max(F.col("seed").cast("double")),
-                                  F.max(F.when(F.col("belief") >= CONFIDENCE, F.col("belief"))
-                                        .otherwise(0.0))).alias("score")))
-        values = stored(values, "values")
-    good = (graph.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("belief"))
-            .where(F.col("belief") >= CONFIDENCE).select("pattern"))
-    return graph.where("not seed").join(good, "pattern", "left_semi").select("pattern", "value")
+        vouched = F.coalesce("good", F.lit(False)) & ~F.col("other")
+        values = stored(graph.join(_good_patterns(graph, values), "pattern", "left").groupBy("value")
+                        .agg(F.max(F.col("seed") | vouched).alias("known")), "values")
+    return (graph.where("not seed and not other").join(_good_patterns(graph, values), "pattern", "left_semi")
+            .select("pattern", "value"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -159,6 +159,17 @@ def test_contexts_give_unknown_identifiers_away(spark):
     assert [(s.start, s.end) for s in got[60]] == [(12, 22)] and not got[61] and not got[0]
 
 
+def test_contexts_with_many_unknown_identifiers_count_but_not_those_of_dates(spark):
+    # Made-up contact lines: half of the first context's numbers have no known form.
+    texts = [f"Please call +1 (017) 555-{1000 + i} today" for i in range(20)]
+    texts += [f"Please call 01755{51000 + i} today" for i in range(20)]
+    texts += [f"Last seen +1 (018) 555-{1000 + i} there" for i in range(8)]
+    texts += [f"Last seen 2024-03-{10 + i} there" for i in range(8)] + ["Last seen 0185551234 there"]
+    texts += ["Please call 2024-03-01 today"]
+    got = {r.doc_id for r in personal_data.find_personal_data(table(spark, texts)).collect() if r.added}
+    assert got == set(range(20, 40))
+
+
 def test_quality_rules_learn_from_statistics(spark):
     rng = random.Random(4)
     words = ["plain", "words", "of", "the", "text", "and", "more"]
