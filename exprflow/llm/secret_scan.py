@@ -3,6 +3,8 @@
 All of it runs as built-in SQL expressions. A candidate is a long run of key
 characters. Its entropy is taken over a sliding window: when the window moves,
 only the counts of the character that enters and the one that leaves change.
+Shorter candidates are one window. The least entropy is what 99% of random strings
+of the same characters and length have.
 Candidates on the allow-list, such as UUIDs and placeholders, are left out.
 """
 
@@ -19,18 +21,23 @@ PATTERNS = (
     ("hex", r"[0-9a-f]{16,}", None),
 )
 KINDS = [p[0] for p in PATTERNS]
-WINDOW = 20
-CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-#: (class, pattern of the whole candidate, least entropy of a window in bits per character).
+#: Characters in a window, and in the shortest candidate.
+WINDOW, SHORTEST = 20, 12
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
+#: (class, pattern of the whole candidate, least entropy in bits per character of windows of
+#: ``SHORTEST`` to ``WINDOW`` characters: the 1st percentile of 20,000 random strings each).
 CLASSES = (
-    ("hex", "[0-9a-fA-F]+", 3.2),
-    ("alphanumeric", "[A-Za-z0-9]+", 3.8),
-    ("base64", "[A-Za-z0-9+/_=-]+", 4.0),
+    ("hex", "[0-9a-fA-F]+", (2.35, 2.44, 2.54, 2.60, 2.65, 2.74, 2.79, 2.83, 2.90)),
+    ("one case", "([a-z0-9]+|[A-Z0-9]+)", (2.79, 2.87, 2.98, 3.05, 3.14, 3.21, 3.28, 3.36, 3.38)),
+    ("alphanumeric", "[A-Za-z0-9]+", (3.02, 3.02, 3.18, 3.32, 3.37, 3.45, 3.50, 3.57, 3.64)),
+    ("base64", "[A-Za-z0-9+/_=-]+", (3.02, 3.08, 3.18, 3.32, 3.37, 3.45, 3.53, 3.57, 3.68)),
 )
-#: Candidates that look random but aren't secret: UUIDs, placeholders, alphabets, one-class words.
+#: Candidates that look random but aren't secret: UUIDs, placeholders, alphabets, one-class words,
+#: and short joined words and dates in one letter case, which few random strings of this length are.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
            r"(?i)example|placeholder|changeme|x{6}|0123456789|abcdefgh",
-           r"^([A-Za-z/_=+-]+|[0-9/_=+-]+)$")
+           r"^([A-Za-z/_=+-]+|[0-9/_=+-]+)$",
+           rf"^(?=.{{{SHORTEST},{WINDOW - 1}}}$)(?=.*[+/_=-])([^A-Z]+|[^a-z]+)$")
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -51,12 +58,17 @@ def located(text: Column, pattern: str) -> Column:
 
 
 def window_entropy(value: Column) -> Column:
-    """The highest entropy, in bits per character, of any ``WINDOW`` characters of ``value``."""
+    """The highest entropy, in bits per character, of any ``WINDOW`` characters of ``value``.
+
+    A shorter value is one window.
+    """
+    size = F.least(F.lit(WINDOW), F.length(value))
+
     def weight(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
 
     def count(window: Column, char: Column) -> Column:
-        return F.lit(WINDOW) - F.length(F.replace(window, char, F.lit("")))
+        return size - F.length(F.replace(window, char, F.lit("")))
 
     first = F.substring(value, 1, WINDOW)
     chars = F.array_distinct(F.split(first, ""))
@@ -75,13 +87,13 @@ def window_entropy(value: Column) -> Column:
                    ).otherwise(F.array().cast("array<int>"))
     least = F.aggregate(steps, F.struct(total.alias("sum"), total.alias("least")), slide,
                         lambda acc: acc["least"])
-    return F.log2(F.lit(float(WINDOW))) - least / WINDOW
+    return F.log2(size.cast("double")) - least / size
 
 
 def _secret(value: Column) -> Column:
-    least = F.lit(None).cast("double")
+    least, nth = F.lit(None).cast("double"), F.least(F.lit(WINDOW), F.length(value)) - SHORTEST
     for _, pattern, bits in reversed(CLASSES):
-        least = F.when(value.rlike(f"^{pattern}$"), bits).otherwise(least)
+        least = F.when(value.rlike(f"^{pattern}$"), F.get(F.array(*map(F.lit, bits)), nth)).otherwise(least)
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)

@@ -122,6 +122,20 @@ def test_entropy_windows_find_random_strings_but_not_allowed_ones(spark):
     assert found == {0: ["entropy"], 1: [], 2: [], 3: [], 4: []}
 
 
+def test_nearly_all_random_keys_are_found_and_joined_words_are_not(spark):
+    # Made-up keys of random characters.
+    rng, letters = random.Random(5), "abcdefghijklmnopqrstuvwxyz"
+    for chars in (letters + "0123456789", letters + letters.upper() + "0123456789",
+                  letters + letters.upper() + "0123456789+/"):
+        for size in (12, 16, 20, 24):
+            keys = ["".join(rng.choices(chars, k=size)) for _ in range(600)]
+            keys = [k for k in keys if re.search("[0-9]", k)][:400]
+            found = secret_scan.find_secrets(table(spark, keys)).where(F.size("found") > 0).count()
+            assert found >= 0.97 * len(keys), (chars, size)
+    texts = ["see section-12/page", "on 2024-01-15T10-30", "internationalisation", "aaaa1111aaaa1111"]
+    assert secret_scan.find_secrets(table(spark, texts)).where("exists(found, s -> s.kind = 'entropy')").count() == 0
+
+
 def test_window_entropy_equals_a_full_count(spark):
     from math import log2
     value = "aab7Zk29xQpLm3Rt5vW8yB1cD4fG6hJaaaaaaaab"
