@@ -47,7 +47,7 @@ COMMENTS = re.compile(r"comment|disqus|replies")
 INSIDE = re.compile(r"(^|[^a-z])(article|content|post|entry|story|body|main|text)([^a-z]|$)")
 #: Start tags that mark an article.
 MARKS = r"(?i)<(article|main)[\s/>]"
-#: Counts to start from, of 100 elements around articles and 100 of articles.
+#: Counts to start from, estimated and not measured, for 100 elements around articles and 100 of articles.
 START = {
     "label": (100, 100), "tag p": (10, 60), "tag h1": (1, 4), "tag h2": (3, 8), "tag blockquote": (0, 2),
     "tag div": (45, 12), "tag ul": (10, 3), "tag li": (25, 8), "inside True": (3, 15), "inside False": (97, 85),
