@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exprflow.llm import (decontamination, exact_dedup, html_text, language_id, ngram_jaccard,
-                          personal_data, piece_tokens, quality_rules, secret_scan, warc)
+from exprflow.llm import (decontamination, exact_dedup, html_text, language_id, line_dedup,
+                          ngram_jaccard, personal_data, piece_tokens, quality_rules, secret_scan, warc)
 from exprflow.sources.tables import table_path
 
 
@@ -101,3 +101,10 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages")
     text = html_text.extract_main_text(pages, html_text.train_content_model(pages))
     return text.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share."""
+    kept = line_dedup.without_shared_lines(_table(spark, tables_dir, "documents"), least_docs=10,
+                                           keep_first=False)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
