@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exprflow.sources.tables import new_work_dir
@@ -12,6 +12,19 @@ BROADCAST_ROWS = 1_000_000
 #: White space that separates words, as a regular-expression class body.
 SPACE = r"\x20\x09-\x0D"
 
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: A capital letter beyond A-Z.
+OTHER_CAPITAL = r"[\p{IsUppercase}\p{Lt}&&[^\x00-\x7F]]"
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z, and no other letters, in lower case.
+
+    ``translate`` does that for any text, but takes many times as long as ``lower``.
+    """
+    plain = (F.length(text) == F.octet_length(text)) | ~text.rlike(OTHER_CAPITAL)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.

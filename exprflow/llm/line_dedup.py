@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from exprflow.llm.common import broadcast_if_small, stored
 
 SPACES = " \t\n\x0b\f\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Lines per word of a bitmap.
 WORD = 64
 DOCUMENT = ["doc_id", "text_id"]
@@ -28,10 +27,17 @@ def lines_of(text: Column) -> Column:
 
 
 def line_key(line: Column) -> Column:
-    """The line without white space at its ends and with A-Z in lower case."""
-    key = F.btrim(line, F.lit(SPACES))
-    only_ascii = F.length(key) == F.octet_length(key)
-    return F.when(only_ascii, F.lower(key)).otherwise(F.translate(key, UPPER, LOWER))
+    """A key that lines share if they differ only in white space at their ends and in the case of A-Z.
+
+    Lower-casing the UTF-8 bytes as if each were a letter leaves different letters
+    different: it changes A-Z and first bytes of longer letters, and how many bytes
+    follow still tells which first byte it was. It is much faster than ``translate``.
+    """
+    return F.lower(F.decode(F.encode(_trimmed(line), "UTF-8"), "ISO-8859-1"))
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(SPACES))
 
 
 def _text_id() -> Column:
@@ -52,10 +58,11 @@ def line_bitmaps(docs: DataFrame, least_docs: int = 2, least_chars: int = 1,
     Rows that share both ``doc_id`` and text count as one document. Those without
     a ``doc_id`` come first and are told apart by their text.
     """
-    each = docs.select("doc_id", _text_id(), F.posexplode(lines_of(F.col("text"))).alias("pos", "raw"))
-    keyed = each.select(*DOCUMENT, "pos", line_key(F.col("raw")).alias("key"))
-    hashed = (keyed.where(F.length("key") >= least_chars)
-              .select(F.xxhash64("key").alias("line"), F.hash("key").alias("check"), *DOCUMENT, "pos"))
+    split = docs.select("doc_id", _text_id(), lines_of(F.col("text")).alias("lines"))
+    each = split.select(*DOCUMENT, F.posexplode_outer("lines").alias("pos", "raw"))
+    key = line_key(F.col("raw"))
+    hashed = (each.where(F.length(_trimmed(F.col("raw"))) >= least_chars)
+              .select(F.xxhash64(key).alias("line"), F.hash(key).alias("check"), *DOCUMENT, "pos"))
     ordered = (hashed.repartitionByRange(*LINE, *DOCUMENT)
                .sortWithinPartitions(*LINE, *DOCUMENT, "pos"))
     found = stored(ordered.groupBy(*LINE, *DOCUMENT)

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from exprflow.llm.common import stored
-from exprflow.llm.line_dedup import LOWER, UPPER
+from exprflow.llm.common import ascii_lower, stored
 
 LETTERS = "[A-Za-zÀ-ÿ]+"
 #: Letters whose pairs one task writes at once; a single longer word goes alone.
@@ -34,10 +33,8 @@ def document_words(docs: DataFrame) -> DataFrame:
     Null texts have none. A word that repeats gives a row each time.
     """
     runs = F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))
-    word = F.col("run")
-    lowered = (F.when(F.length(word) == F.octet_length(word), F.lower(word))
-               .otherwise(F.translate(word, UPPER, LOWER)))
-    return docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", lowered.alias("word"))
+    each = docs.select("doc_id", F.explode(runs).alias("run"))
+    return each.select("doc_id", ascii_lower(F.col("run")).alias("word"))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
