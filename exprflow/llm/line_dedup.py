@@ -96,7 +96,8 @@ def without_shared_lines(docs: DataFrame, least_docs: int = 2, least_chars: int
     """
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     bitmaps = stored(line_bitmaps(docs, least_docs, least_chars, keep_first), "bitmaps")
-    marks = bitmaps.select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"),
+    # The bitmaps grow with the documents, so they are joined by a shuffle at every size.
+    marks = bitmaps.hint("merge").select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"),
                            _all_words(F.col("keep")).alias("_keep"))
     same = docs["doc_id"].eqNullSafe(marks["_doc"]) & (F.xxhash64(docs["text"]) == marks["_text"])
     joined = docs.join(marks, same, "left").withColumn("_lines", lines_of(F.col("text")))
