@@ -216,3 +216,26 @@ def refresh_staging(source: DataFrame, target: DataFrame | None, as_of=None,
     )
     updates = stage(normalize_rows(kept, limits), as_of)
     return upsert(target, updates)
+
+
+def rows_to_repair(current: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Rows of ``rebuilt`` that ``current`` lacks or holds differently, with the reason.
+
+    MISSING when the key is absent, STALE when the stored upload is older, else
+    RECALCULATED when a value or the verdict differs; ``tpm`` may differ by one
+    part in a million. Both tables have one row per key, so the join adds none.
+    """
+    values = ["raw_count", "tpm", "qc_pass", "qc_fail_reason", "loaded_at"]
+    held = current.select(*STAGED_KEYS, F.lit(True).alias("_held"), *[F.col(c).alias(f"_{c}") for c in values])
+    joined = rebuilt.join(held, on=STAGED_KEYS, how="left")
+
+    def differs(c: str) -> Column:
+        return ~F.col(c).eqNullSafe(F.col(f"_{c}"))
+
+    far = F.abs(F.col("tpm") - F.col("_tpm")) > 1e-6 * F.greatest(F.abs("tpm"), F.abs("_tpm"))
+    reason = (F.when(F.col("_held").isNull(), "MISSING")
+              .when(F.col("_loaded_at") < F.col("loaded_at"), "STALE")
+              .when(differs("raw_count") | differs("qc_pass") | differs("qc_fail_reason") | far,
+                    "RECALCULATED"))
+    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select(*STAGED_COLUMNS, "reason"))

@@ -16,27 +16,43 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exprflow.functions.columns import clean_id
 from exprflow.operators.conditions import (
+    LABELS,
     condition_flags,
     infer_attribute_conditions,
     sample_conditions,
 )
 from exprflow.operators.counts import valid_counts
 from exprflow.operators.differential import (
+    SIGNATURE_COLUMNS,
     gene_condition_summary,
     paired_from_summary,
     signatures,
 )
 from exprflow.operators.genes import gene_expression, passing_samples
+from exprflow.operators.inventory import normalize_series_counts
 from exprflow.operators.normalization import (
     NORMALIZED_COLUMNS,
     QcLimits,
     normalize_rows,
     sample_qc_verdict,
 )
-from exprflow.operators.staging import refresh_staging, stage, stageable_load_mark
+from exprflow.operators.staging import (
+    refresh_staging,
+    rows_to_repair,
+    stage,
+    stageable_load_mark,
+    upsert,
+)
 from exprflow.sources import series_matrix as sm
 from exprflow.sources.snapshots import SnapshotStore
+from exprflow.sources.study_matrices import (
+    matrix_counts,
+    matrix_rows,
+    read_matrices,
+    write_matrices,
+)
 from exprflow.sources.tables import read_table, write_clustered, write_table
 
 
@@ -93,7 +109,12 @@ def signature_table(staged: DataFrame, sheet: DataFrame, as_of=None) -> DataFram
     Gene statistics, sparsity and both conditions' means come from a single
     aggregation over the passing rows (see ``gene_condition_summary``).
     """
-    flags = condition_flags(sample_conditions(sheet))
+    return signatures_of(staged, sample_conditions(sheet), as_of)
+
+
+def signatures_of(staged: DataFrame, conditions: DataFrame, as_of=None) -> DataFrame:
+    """Ranked signatures from the staged table and (sample, TUMOR or NORMAL) pairs."""
+    flags = condition_flags(conditions)
     pairs = paired_from_summary(gene_condition_summary(passing_samples(staged), flags))
     return signatures(pairs, as_of)
 
@@ -161,8 +182,57 @@ def run_normalization(spark: SparkSession, counts: DataFrame, out_dir: str,
                       limits: QcLimits = QcLimits(),
                       gene_lengths: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Write the per-upload QC table and the normalized table; return both stored copies."""
-    normalized, qc = normalize(counts, limits, gene_lengths)
-    qc_stored = materialize(spark, qc, f"{out_dir}/sample_qc")
-    norm_stored = materialize(spark, normalized.select(*NORMALIZED_COLUMNS),
-                              f"{out_dir}/expression_normalized")
-    return norm_stored, qc_stored
+    rows = normalize_rows(valid_counts(counts), limits, gene_lengths).select(*NORMALIZED_COLUMNS)
+    normalized = materialize(spark, rows, f"{out_dir}/expression_normalized")
+    # The stored rows are the valid counts without copies, so these aren't found twice.
+    qc = materialize(spark, sample_qc_verdict(normalized, limits), f"{out_dir}/sample_qc")
+    return normalized, qc
+
+
+def repair_staging(spark: SparkSession, store: SnapshotStore, rebuilt: DataFrame, out_dir: str) -> DataFrame:
+    """Bring the staged table in ``store`` up to ``rebuilt``; return the rows that it lacked.
+
+    The rows are stored first. The repaired table is published as a new snapshot,
+    after its write succeeded, and keeps the batch and load mark of the one before.
+    Nothing is published when there is nothing to repair.
+    """
+    current = store.latest()
+    repair = materialize(spark, rows_to_repair(store.read(current), rebuilt), f"{out_dir}/repaired_rows")
+    if repair.head(1):
+        store.publish(upsert(store.read(current), repair.drop("reason")), current.last_batch, current.mark)
+    return repair
+
+
+def run_series_signatures(spark: SparkSession, series_lines: DataFrame, out_dir: str,
+                          limits: QcLimits = QcLimits(), as_of=None) -> DataFrame:
+    """From series-matrix lines to stored signatures, with every table on the way below ``out_dir``.
+
+    Writes ``count_matrices`` (one wide matrix per study), ``sample_metadata`` (each
+    sample's condition and attributes), ``expression_normalized``, ``sample_qc`` and
+    ``signatures``. Counts come from the stored matrices and conditions from the
+    files' own text. Files carry no load time, so of a gene and sample found in
+    several studies the largest count is taken.
+    """
+    annotated = sm.annotate_lines(series_lines)
+    write_matrices(matrix_rows(annotated), f"{out_dir}/count_matrices")
+    attributes = sm.sample_attributes(annotated)
+    conditions = infer_attribute_conditions(attributes)
+    metadata = materialize(spark, nested_metadata(attributes, conditions), f"{out_dir}/sample_metadata")
+    counts = matrix_counts(read_matrices(spark, f"{out_dir}/count_matrices"))
+    normalized = normalize_series_counts(spark, counts, limits, out_dir)
+    staged = stage(normalized.withColumn("loaded_at", F.lit(None).cast("timestamp")), as_of)
+    labels = (metadata.select(clean_id("sample_id").alias("sample_id"), "condition")
+              .where(F.col("condition").isin(*LABELS)).distinct())
+    sigs = signatures_of(staged, labels, as_of)
+    store_signatures(sigs, f"{out_dir}/signatures")
+    return read_table(spark, f"{out_dir}/signatures", sigs.schema).select(*SIGNATURE_COLUMNS)
+
+
+def nested_metadata(attributes: DataFrame, conditions: DataFrame) -> DataFrame:
+    """One row per parsed sample: its condition, and its attributes as an array by name.
+
+    Unlike :func:`sample_metadata` it has the same columns whatever the files describe.
+    """
+    entry = F.struct("attribute", "occurrence", "value")
+    own = attributes.groupBy("series", "sample_id").agg(F.sort_array(F.collect_list(entry)).alias("attributes"))
+    return own.join(conditions, on=["series", "sample_id"], how="left")

@@ -28,12 +28,15 @@ from exprflow.operators import differential as diff
 from exprflow.operators import genes
 from exprflow.operators import inventory as inv
 from exprflow.operators import normalization as norm
+from exprflow.operators import significance as sig
 from exprflow.operators import staging as stg
+from exprflow.operators.condition_model import predict_conditions
 from exprflow.plans import pipelines as pipe
+from exprflow.plans import publishing
 from exprflow.sources import series_matrix as sm
 from exprflow.sources import tables as tb
-from exprflow.sources.matrix import to_matrix
 from exprflow.sources.snapshots import SnapshotStore
+from exprflow.sources.study_matrices import matrix_rows, read_matrices, write_matrices
 
 
 def _counts(spark, d):
@@ -245,6 +248,16 @@ def refresh_staging_incremental(spark: SparkSession, tables_dir: str) -> DataFra
 CATCH_UP_BATCHES = 64
 
 
+def staging_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the incrementally loaded staged table where late uploads were skipped."""
+    work = _work(spark, "staging")
+    counts, limits = _counts(spark, tables_dir), _limits(spark, tables_dir)
+    pipe.run_incremental_staging(spark, counts, f"{work}/staged", limits, batches_per_run=CATCH_UP_BATCHES)
+    repaired = pipe.repair_staging(spark, SnapshotStore(spark, f"{work}/staged"),
+                                   pipe.stage_all(counts, limits), work)
+    return repaired.drop("updated_at")
+
+
 def staged_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every daily batch incrementally, then list the published staged snapshots."""
     root = f"{_work(spark, 'staging')}/staged"
@@ -444,12 +457,48 @@ def clustered_signatures_write(spark: SparkSession, tables_dir: str) -> DataFram
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+def _sample_series(spark, d) -> DataFrame:
+    return _counts(spark, d).select(clean_id("sample_id").alias("sample_id"), "series_id").distinct()
+
+
+def _stored_expression(spark, d) -> DataFrame:
+    """Values of all non-sparse genes in passing samples, stored once for several uses."""
+    rows = _gene_expression(spark, d).select("gene_id", "sample_id", "log2_tpm_plus1")
+    return pipe.materialize(spark, rows, f"{_work(spark, 'expression')}/values")
+
+
 def signatures_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold changes within each study, ranked within the study."""
-    counts = _counts(spark, tables_dir)
-    sample_series = counts.select(clean_id("sample_id").alias("sample_id"), "series_id").distinct()
-    return diff.signatures_by_series(_gene_expression(spark, tables_dir), sample_series,
-                                     _conditions(spark, tables_dir))
+    return diff.signatures_by_series(_gene_expression(spark, tables_dir),
+                                     _sample_series(spark, tables_dir), _conditions(spark, tables_dir))
+
+
+def differential_expression_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Welch's t-test of every gene, tumor against normal, with adjusted p-values."""
+    return sig.differential_tests(_gene_expression(spark, tables_dir), _conditions(spark, tables_dir))
+
+
+def signature_reproducibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many studies confirm each gene's change, next to the change over all samples."""
+    expression = _stored_expression(spark, tables_dir)
+    conditions = _conditions(spark, tables_dir)
+    pooled = sig.study_changes(expression, expression.select("sample_id", F.lit("all").alias("series_id"))
+                               .distinct(), conditions)
+    return sig.reproducibility(sig.study_changes(expression, _sample_series(spark, tables_dir), conditions),
+                               pooled)
+
+
+def predict_sample_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tumor or normal for every sample, judged by its expression against all other samples."""
+    return predict_conditions(_stored_expression(spark, tables_dir), _conditions(spark, tables_dir))
+
+
+def publish_expression_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the five result tables of one run together, and count what can be read there."""
+    places = publishing.publish_expression_tables(
+        spark, _counts(spark, tables_dir), _sheet(spark, tables_dir), _work(spark, "published"),
+        _limits(spark, tables_dir))
+    return publishing.published_inventory(spark, places)
 
 
 def signatures_by_tissue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,9 +542,10 @@ def series_sample_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_count_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed counts as a wide gene-by-sample matrix, one row per series gene line."""
-    counts, _, _ = pipe.ingest_series(_lines(spark, tables_dir))
-    return to_matrix(counts, row_keys=("series", "row_no", "gene_id"))
+    """Store one wide count matrix per study; return all of them, a row per gene line."""
+    path = f"{_work(spark, 'export')}/count_matrices"
+    write_matrices(matrix_rows(_annotated(spark, tables_dir)), path)
+    return read_matrices(spark, path)
 
 
 def series_matrix_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -528,3 +578,9 @@ def ingest_series_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = _work(spark, "ingest_normalized")
     counts, _, _ = pipe.ingest_series(_lines(spark, tables_dir))
     return inv.normalize_series_counts(spark, counts, _limits(spark, tables_dir), work)
+
+
+def series_file_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signatures from series-matrix files alone, through one stored count matrix per study."""
+    return pipe.run_series_signatures(spark, _lines(spark, tables_dir), _work(spark, "series_signatures"),
+                                      _limits(spark, tables_dir))

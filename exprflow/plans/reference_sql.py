@@ -654,3 +654,71 @@ FROM uploads u ANTI JOIN verdict v USING (sample_id, loaded_at)
 UNION ALL
 SELECT v.sample_id, v.loaded_at, 'expression_counts'
 FROM verdict v ANTI JOIN uploads u USING (sample_id, loaded_at)"""
+
+WELCH_STATISTICS = "WITH" + _GENE_EXPRESSION + """,
+moments AS (
+  SELECT e.gene_id, c.condition, count(*) AS n, avg(log2_tpm_plus1) AS m, var_samp(log2_tpm_plus1) AS v
+  FROM gene_expression e JOIN conditions c USING (sample_id) GROUP BY ALL
+),
+tested AS (
+  SELECT t.gene_id, t.n AS n_tumor_samples, n.n AS n_normal_samples, t.m - n.m AS log2_fold_change,
+         t.v / t.n AS a, n.v / n.n AS b, (t.v > 0 OR n.v > 0) AND t.n > 1 AND n.n > 1 AS testable
+  FROM moments t JOIN moments n USING (gene_id) WHERE t.condition = 'TUMOR' AND n.condition = 'NORMAL'
+)
+SELECT gene_id, n_tumor_samples, n_normal_samples, log2_fold_change,
+       CASE WHEN testable THEN log2_fold_change / sqrt(a + b) END AS t_statistic,
+       CASE WHEN testable THEN (a + b) ** 2 / (a * a / (n_tumor_samples - 1) + b * b / (n_normal_samples - 1)) END
+         AS degrees_of_freedom
+FROM tested"""
+
+STUDY_AGREEMENT = "WITH" + _GENE_EXPRESSION + """,
+sample_series AS (SELECT DISTINCT trim(upper(sample_id)) AS sample_id, series_id FROM expression_counts),
+per AS (
+  SELECT s.series_id, e.gene_id, c.condition, avg(e.log2_tpm_plus1) AS m
+  FROM gene_expression e JOIN sample_series s USING (sample_id) JOIN conditions c USING (sample_id)
+  GROUP BY ALL
+),
+changes AS (
+  SELECT t.gene_id, t.m - n.m AS fc FROM per t JOIN per n USING (series_id, gene_id)
+  WHERE t.condition = 'TUMOR' AND n.condition = 'NORMAL'
+)
+SELECT c.gene_id, count(*) AS n_series, count(*) FILTER (WHERE fc > 0.5) AS n_up,
+       count(*) FILTER (WHERE fc < -0.5) AS n_down, median(fc) AS median_log2_fold_change,
+       any_value(f.log2_fold_change) AS pooled_log2_fold_change
+FROM changes c LEFT JOIN fold f USING (gene_id) GROUP BY c.gene_id"""
+
+SKIPPED_MEASUREMENTS = f"""
+WITH held AS ({INCREMENTALLY_STAGED_ROWS}),
+rebuilt AS ({STAGED_ROWS}),
+compared AS (
+  SELECT r.*,
+         CASE WHEN h.gene_id IS NULL THEN 'MISSING' WHEN h.loaded_at < r.loaded_at THEN 'STALE'
+              WHEN h.raw_count IS DISTINCT FROM r.raw_count OR h.qc_pass IS DISTINCT FROM r.qc_pass
+                OR h.qc_fail_reason IS DISTINCT FROM r.qc_fail_reason
+                OR abs(h.tpm - r.tpm) > 1e-6 * greatest(h.tpm, r.tpm) THEN 'RECALCULATED' END AS reason
+  FROM rebuilt r LEFT JOIN held h ON h.gene_id = r.gene_id AND h.sample_id = r.sample_id
+)
+SELECT * FROM compared WHERE reason IS NOT NULL"""
+
+FILE_SIGNATURES = f"""
+WITH normalized AS ({SERIES_NORMALIZED_ROWS}),
+found AS ({SERIES_CONDITIONS}),
+labels AS (SELECT DISTINCT trim(upper(sample_id)) AS sample_id, condition FROM found WHERE condition <> 'UNKNOWN'),
+staged AS (
+  SELECT * FROM (
+    SELECT trim(upper(gene_id)) AS gene_id, trim(upper(sample_id)) AS sample_id, tpm, log2_tpm_plus1, qc_pass,
+           row_number() OVER (PARTITION BY trim(upper(gene_id)), trim(upper(sample_id)) ORDER BY raw_count DESC,
+             tpm DESC, log2_tpm_plus1 DESC, qc_pass DESC, nullif(qc_fail_reason, '') DESC NULLS LAST) AS rn
+    FROM normalized) WHERE rn = 1
+),
+passing AS (SELECT * FROM staged WHERE qc_pass),
+kept AS (SELECT gene_id FROM passing GROUP BY gene_id HAVING count(*) FILTER (WHERE tpm = 0) < 0.8 * count(*)),
+means AS (
+  SELECT gene_id, condition, avg(log2_tpm_plus1) AS m, avg(tpm) AS tpm, count(*) AS n
+  FROM passing JOIN kept USING (gene_id) JOIN labels USING (sample_id) GROUP BY ALL
+)
+SELECT t.gene_id, t.m AS mean_log2tpm_tumor, n.m AS mean_log2tpm_normal, t.tpm AS mean_tpm_tumor,
+       n.tpm AS mean_tpm_normal, t.n AS n_tumor_samples, n.n AS n_normal_samples, t.m - n.m AS log2_fold_change,
+       row_number() OVER (ORDER BY round(abs(t.m - n.m), 9) DESC, t.gene_id) AS rank_by_change
+FROM means t JOIN means n USING (gene_id)
+WHERE t.condition = 'TUMOR' AND n.condition = 'NORMAL' AND abs(t.m - n.m) > 0.1"""

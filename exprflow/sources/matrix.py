@@ -14,7 +14,6 @@ from exprflow.functions.columns import is_valid_count
 from exprflow.operators.normalization import QcLimits, normalize_rows
 
 SAMPLE_PREFIX = "GSM"
-MAX_PIVOT_COLUMNS = 10_000
 
 
 def sample_columns(df: DataFrame, sample_prefix: str = SAMPLE_PREFIX) -> list[str]:
@@ -54,11 +53,9 @@ def to_matrix(counts: DataFrame, samples: list[str] | None = None,
     """Long to wide: one row per ``row_keys``, one column per sample, NULL where missing.
 
     Give ``samples`` when they are known: otherwise Spark first runs a job to
-    find the distinct sample ids. More than ``MAX_PIVOT_COLUMNS`` samples is
-    refused, since a schema that wide should be exported per study instead.
+    find the distinct sample ids. The schema grows with the samples; for many
+    studies use :mod:`exprflow.sources.study_matrices`.
     """
-    if samples is not None and len(samples) > MAX_PIVOT_COLUMNS:
-        raise ValueError("too many samples for one wide matrix; export per study")
     grouped = counts.groupBy(*row_keys)
     pivoted = grouped.pivot("sample_id", samples) if samples is not None else grouped.pivot("sample_id")
     return pivoted.agg(F.max("raw_count"))
