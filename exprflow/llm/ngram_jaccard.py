@@ -5,8 +5,9 @@ equally far from any third one. The join uses that as follows:
 
 1. Documents first meet by *classes*. A document's shingles are dealt by hash
    into one class more than two similar documents can differ in shingles, so
-   two similar documents have at least one class in common, whole. Documents
-   that share a class, directly or through others, form a region.
+   two similar documents have at least one class in common, whole. Sets are
+   only compared within a band of similar sizes. Documents of a band that share
+   a class, directly or through others, form a region.
 2. A region that is too large for one task is cut by pivots into Voronoi
    cells. A document goes to its nearest pivot's cell, and also to every cell
    whose pivot is at most twice the threshold distance further: by the
@@ -91,15 +92,15 @@ def _bands(percent: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def class_keys(shingles: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarray:
-    """Keys of which two different but similar sets have at least one in common.
+def class_keys(shingles: np.ndarray, percent: int, bands: np.ndarray) -> dict[int, np.ndarray]:
+    """Keys by size band, of which two different but similar sets have one in common in some band.
 
     Within a band of sizes, similar sets differ in at most ``differ`` shingles.
     With more than ``differ`` non-empty classes, one class is the same in both.
     A set that leaves too many classes empty is dealt again with another seed,
     and at the last seed its empty classes count as keys too.
     """
-    keys, n = [], len(shingles)
+    keys, n = {}, len(shingles)
     band = int(np.searchsorted(bands, n, "right")) - 1
     for b in (band, band - 1):
         if b < 0 or b < band and -(-n * percent // 100) >= bands[band]:
@@ -107,7 +108,7 @@ def class_keys(shingles: np.ndarray, percent: int, bands: np.ndarray) -> np.ndar
         differ = int((bands[b + 1] - 1) * (100 - percent) // percent)
         if not differ:
             continue
-        classes = np.uint64(differ + 2 + differ // 8)
+        classes, found = np.uint64(differ + 2 + differ // 8), []
         for seed in range(SEEDS):
             dealt = _mixed(shingles + np.uint64(seed + 1) * _STEP)
             at = (dealt % classes).astype(np.int64)
@@ -117,10 +118,11 @@ def class_keys(shingles: np.ndarray, percent: int, bands: np.ndarray) -> np.ndar
             enough = full.sum() > differ
             tag = np.arange(len(sums), dtype=np.uint64) + np.uint64((b * SEEDS + seed) << 40)
             mixed = _mixed(sums + _mixed(tag))
-            keys.append(mixed if seed == SEEDS - 1 and not enough else mixed[full])
+            found.append(mixed if seed == SEEDS - 1 and not enough else mixed[full])
             if enough:
                 break
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        keys[b] = np.concatenate(found)
+    return keys
 
 
 def region_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -166,31 +168,26 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
-def _first_owners(keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[list[int]]]:
-    """Leave every key to the first document that has it.
+def _first_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
+    """Leave every key to the first node that has it.
 
-    Returns each document's remaining keys, and the positions of the documents
-    that own its other keys.
+    Returns the distinct keys, their owners, and links (a, b) from every other
+    node with a key to its owner.
     """
-    n, flat = len(keys), np.concatenate(keys)
-    owner = np.repeat(np.arange(n), [len(k) for k in keys])
-    _, first, same = np.unique(flat, return_index=True, return_inverse=True)
-    hub = owner[first][same]
-    own = hub == owner
-    left = np.split(flat[own], np.cumsum(np.bincount(owner[own], minlength=n))[:-1])
-    met: list[list[int]] = [[] for _ in range(n)]
-    for link in np.unique(owner[~own] * n + hub[~own]).tolist():
-        met[link // n].append(link % n)
-    return left, met
+    unique, first, same = np.unique(keys, return_index=True, return_inverse=True)
+    hubs = owners[first][same]
+    links = pd.DataFrame({"a": owners, "b": hubs})[owners != hubs].drop_duplicates()
+    return unique, owners[first], links
 
 
 def _described(width: int, percent: int, buckets: int):
     """Per document its set size, a hash of the set, and its class keys once per task and set.
 
+    Keys belong to nodes: a node is a set within a size band, numbered by a hash.
     Keys leave in rows of their own, one per slice and bucket of key values: so
-    packed, a key takes about ten bytes of a shuffle. A key that several
-    documents of a slice share stays with one of them, its hub there, so that a
-    very common key is sent once a slice.
+    packed, a key takes about ten bytes of a shuffle. A key that several nodes of
+    a slice share stays with one of them, its hub there, so that a very common key
+    is sent once a slice.
     """
     bands = _bands(percent)
 
@@ -199,45 +196,56 @@ def _described(width: int, percent: int, buckets: int):
         for batch in batches:
             for start in range(0, len(batch), SLICE):
                 part = batch.slice(start, SLICE)
-                sizes, ids, keys, leads = [], [], [], []
+                sizes, ids, leads, nodes = [], [], [], []
+                keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
                 for doc_id, s in zip(part.column("doc_id"), shingle_sets(part.column("text"), width)):
-                    value = int(_signed(_mixed(np.array([_mixed(s).sum() + np.uint64(len(s))])))[0])
+                    value = _mixed(np.array([_mixed(s).sum() + np.uint64(len(s))]))
+                    name = int(_signed(value)[0])
                     sizes.append(len(s))
-                    ids.append(value if len(s) else None)
-                    new = len(s) > 0 and value not in seen and doc_id.is_valid
+                    ids.append(name if len(s) else None)
+                    new = len(s) > 0 and name not in seen and doc_id.is_valid
                     leads.append(new)
-                    keys.append(class_keys(s, percent, bands) if new else np.zeros(0, np.uint64))
+                    own = []
+                    for band, found in (class_keys(s, percent, bands) if new else {}).items():
+                        own.append(int(_signed(_mixed(value + np.uint64(band + 1) * _STEP))[0]))
+                        keys.append(found)
+                        owners.append(np.full(len(found), own[-1]))
+                    nodes.append(own)
                     if new:
-                        seen.add(value)
+                        seen.add(name)
                 if len(seen) > 1_000_000:
                     seen.clear()
-                left, met = _first_owners(keys)
+                flat, hubs, links = _first_owners(np.concatenate(keys), np.concatenate(owners))
                 doc_ids = part.column("doc_id").cast(pa.int64())
-                numbers = doc_ids.fill_null(0).to_numpy()
-                yield _rows(bucket=pa.array(numbers % buckets), doc_id=doc_ids,
+                yield _rows(bucket=pa.array(doc_ids.fill_null(0).to_numpy() % buckets), doc_id=doc_ids,
                             n_shingles=pa.array(sizes, pa.int64()), set_id=pa.array(ids, pa.int64()),
-                            leads=pa.array(leads),
-                            hubs=pa.array([numbers[m] for m in met], pa.list_(pa.int64())))
-                flat = np.concatenate(left)
+                            leads=pa.array(leads), nodes=pa.array(nodes, pa.list_(pa.int64())))
+                yield _rows(bucket=pa.array([0]), a=_one_list(links["a"]), b=_one_list(links["b"]))
                 bucket = (flat % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 found, begin = np.unique(bucket[order], return_index=True)
                 ends = pa.array([*begin, len(flat)], pa.int32())
-                owners = np.repeat(numbers, [len(k) for k in left])
                 yield _rows(bucket=pa.array(found),
                             keys=pa.ListArray.from_arrays(ends, _signed(flat[order])),
-                            owners=pa.ListArray.from_arrays(ends, owners[order]))
+                            owners=pa.ListArray.from_arrays(ends, hubs[order]))
 
     return run
 
 
 _DOC_COLUMNS = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(),
-                "leads": pa.bool_(), "hubs": pa.list_(pa.int64())}
+                "leads": pa.bool_(), "nodes": pa.list_(pa.int64()), "a": pa.list_(pa.int64()),
+                "b": pa.list_(pa.int64())}
 _KEY_COLUMNS = {"bucket": pa.int64(), "keys": pa.list_(pa.int64()), "owners": pa.list_(pa.int64())}
-_DOC_SCHEMA = "doc_id long, n_shingles long, set_id long, leads boolean, hubs array<long>"
+_DOC_SCHEMA = ("doc_id long, n_shingles long, set_id long, leads boolean, nodes array<long>, "
+               "a array<long>, b array<long>")
 _KEY_SCHEMA = "bucket long, keys array<long>, owners array<long>"
 
 
+def _one_list(values: pd.Series) -> pa.ListArray:
+    """A column of one row that holds all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values.to_numpy())
+
+
 def _rows(columns: dict[str, pa.DataType] = _DOC_COLUMNS | _KEY_COLUMNS,
           **values: pa.Array) -> pa.RecordBatch:
     """A batch with all ``columns``; those without values are null."""
@@ -248,16 +256,16 @@ def _rows(columns: dict[str, pa.DataType] = _DOC_COLUMNS | _KEY_COLUMNS,
 
 
 def _met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass documents on, and add a row for each document that shares a key with an earlier one.
+    """Pass documents and links on, and add a link from each node to one that shares a key with it.
 
     Rows come sorted by bucket. Only a bucket's distinct keys are held, each
-    with the first document that has it.
+    with the first node that has it.
     """
     now, keys, owners = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
-        is_doc = pc.is_valid(batch.column("n_shingles"))
-        yield batch.filter(is_doc).select(list(_DOC_COLUMNS))
-        packed = batch.filter(pc.invert(is_doc)).select(list(_KEY_COLUMNS))
+        has_keys = pc.is_valid(batch.column("keys"))
+        yield batch.filter(pc.invert(has_keys)).select(list(_DOC_COLUMNS))
+        packed = batch.filter(has_keys).select(list(_KEY_COLUMNS))
         buckets = packed.column("bucket").to_numpy()
         cuts = np.flatnonzero(np.diff(buckets)) + 1
         for a, b in zip([0, *cuts], [*cuts, len(packed)]):
@@ -266,16 +274,10 @@ def _met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if buckets[a] != now:
                 now, keys, owners = buckets[a], keys[:0], owners[:0]
             part = packed.slice(a, b - a)
-            docs = np.concatenate([owners, part.column("owners").flatten().to_numpy()])
-            keys, first, same = np.unique(
+            keys, owners, links = _first_owners(
                 np.concatenate([keys, part.column("keys").flatten().to_numpy()]),
-                return_index=True, return_inverse=True)
-            owners = docs[first]
-            hubs = owners[same]
-            links = pd.DataFrame({"a": docs, "b": hubs})[docs != hubs].drop_duplicates()
-            yield _rows(_DOC_COLUMNS, doc_id=pa.array(links["a"].to_numpy()),
-                        hubs=pa.ListArray.from_arrays(pa.array(range(len(links) + 1), pa.int32()),
-                                                      links["b"].to_numpy()))
+                np.concatenate([owners, part.column("owners").flatten().to_numpy()]))
+            yield _rows(_DOC_COLUMNS, a=_one_list(links["a"]), b=_one_list(links["b"]))
 
 
 def _by_region(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -310,24 +312,25 @@ def _joined(width: int, percent: int):
 def _celled(width: int, percent: int):
     """Deal a region's documents to the Voronoi cells of its pivots, with boundary copies.
 
-    Documents that are almost unrelated to every pivot share a last cell.
+    The pivots come before the documents of their region and part. Documents that
+    are almost unrelated to every pivot share a last cell.
     """
     near = 1 - percent / 100 + 1e-9
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, list[np.ndarray]] = {}
+        now, pivots = None, []
         for batch in batches:
             rows, cells = [], []
-            regions = batch.column("region").to_pylist()
-            for i, s in enumerate(shingle_sets(batch.column("text"), width)):
-                if regions[i] not in known:
-                    if len(known) > 64:
-                        known.clear()
-                    texts = pa.array(batch.column("pivots")[i].as_py(), pa.string())
-                    known[regions[i]] = list(shingle_sets(texts, width))
-                common = np.array([len(np.intersect1d(s, p, assume_unique=True))
-                                   for p in known[regions[i]]])
-                away = 1 - common / (np.array([len(p) for p in known[regions[i]]]) + len(s) - common)
+            parts = zip(*(batch.column(c).to_pylist() for c in ("region", "part", "is_doc")))
+            for i, (s, (region, part, is_doc)) in enumerate(zip(shingle_sets(batch.column("text"), width),
+                                                                parts)):
+                if now != (region, part):
+                    now, pivots = (region, part), []
+                if not is_doc:
+                    pivots.append(s)
+                    continue
+                common = np.array([len(np.intersect1d(s, p, assume_unique=True)) for p in pivots])
+                away = 1 - common / (np.array([len(p) for p in pivots]) + len(s) - common)
                 least = away.min()
                 own = [j for j in range(len(away)) if away[j] < 1 and away[j] <= least + 2 * near]
                 for j in own + [PIVOTS] * bool(least >= 1 - near):
@@ -359,10 +362,17 @@ def _cut(members: DataFrame, width: int, percent: int) -> DataFrame:
         if level == CUTS:
             break
         slot = F.pmod(F.xxhash64("set_id", F.lit(level)), F.lit(PIVOTS))
+        parts = F.ceil(F.col("docs") / REGION_DOCS)
         pivots = (large.groupBy("region", slot.alias("slot"))
-                  .agg(F.min_by("text", F.xxhash64("set_id")).alias("text"))
-                  .groupBy("region").agg(F.collect_list("text").alias("pivots")))
-        cells = stored(large.select("region", "set_id", "n", "text").join(pivots, "region")
+                  .agg(F.min_by("text", F.xxhash64("set_id")).alias("text"),
+                       F.first(parts).alias("parts"))
+                  .select("region", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                          F.lit(False).alias("is_doc"), F.col("slot").alias("set_id"),
+                          F.lit(0).cast("long").alias("n"), "text"))
+        placed = large.select("region", F.pmod(F.xxhash64("set_id"), parts).alias("part"),
+                              F.lit(True).alias("is_doc"), "set_id", "n", "text")
+        cells = stored(pivots.union(placed).repartition("region", "part")
+                       .sortWithinPartitions("region", "part", "is_doc", "set_id")
                        .mapInArrow(_celled(width, percent), schema + ", cell int"), "cells")
         kept = cells.groupBy("region", "cell").agg(F.count("*").alias("in_cell"))
         shrunk = (kept.join(broadcast_if_small(sizes), "region").groupBy("region")
@@ -414,12 +424,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "shingles")
     described = found.where("n_shingles is not null")
     leads = described.where("leads")
-    met = found.select(F.col("doc_id").alias("a"), F.explode("hubs").alias("b"))
+    met = found.select(F.explode(F.arrays_zip("a", "b")).alias("link")).select("link.*")
     regions = components(met)
-    # A set that leads in several tasks has the same keys, and so the same region, in each.
-    chosen = stored(leads.join(regions, leads["doc_id"] == regions["node"]).groupBy("set_id")
-                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
-                         F.min("component").alias("region")), "members")
+    # A set that leads in several tasks has the same nodes, and so the same regions, in each.
+    nodes = leads.select("doc_id", "set_id", "n_shingles", F.explode("nodes").alias("node"))
+    chosen = stored(nodes.join(regions, "node").groupBy("set_id", F.col("component").alias("region"))
+                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "members")
     members = (docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id")
                .select("region", "set_id", "n", "text"))
     links = (_cut(stored(members, "members"), width, percent)

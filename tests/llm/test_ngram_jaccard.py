@@ -85,5 +85,5 @@ def test_similar_sets_share_a_class():
                         break
                     if len(other) == common == len(base):
                         continue
-                    assert np.intersect1d(nj.class_keys(base, percent, bands),
-                                          nj.class_keys(other, percent, bands)).size
+                    one, two = (nj.class_keys(x, percent, bands) for x in (base, other))
+                    assert any(np.intersect1d(one[b], two[b]).size for b in one.keys() & two.keys())
