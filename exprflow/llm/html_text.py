@@ -44,6 +44,10 @@ AROUND = re.compile(r"(^|[^a-z])(ad|ads|advert\w*|sponsor\w*|promo\w*|banner|coo
                     r"comment\w*|disqus|replies|reply|related|recommend\w*|share|sharing|social|subscribe|"
                     r"newsletter|signup|login|search|pagination|pager|widget\w*|toolbar|legal|copyright)([^a-z]|$)")
 COMMENTS = re.compile(r"comment|disqus|replies")
+#: Words that may stand beside those above in the name of such a part.
+BESIDE = frozenset("area bar block box button buttons container form icon icons inner items left link links list "
+                   "outer panel post posts right row section slot top unit wrapper".split())
+COMMENT_WORDS = frozenset("comment comments commentlist disqus replies".split())
 INSIDE = re.compile(r"(^|[^a-z])(article|content|post|entry|story|body|main|text)([^a-z]|$)")
 #: Start tags that mark an article.
 MARKS = r"(?i)<(article|main)[\s/>]"
@@ -61,11 +65,13 @@ START_PAIRS = {"pair 0 0": 95, "pair 0 1": 5, "pair 1 0": 2, "pair 1 1": 98}
 class Element:
     """A block element: its parent's position, its features, and its runs of text."""
 
-    __slots__ = ("tag", "parent", "names", "part", "hidden", "outside", "length", "linked")
+    __slots__ = ("tag", "parent", "names", "part", "hidden", "outside", "certain", "length",
+                 "linked")
 
     def __init__(self, tag: str, parent: int, names: str, hidden: bool, outside: bool = False):
         self.tag, self.parent, self.names, self.hidden, self.outside = tag, parent, names, hidden, outside
         self.part = _part(tag, names)
+        self.certain = False
         self.length = self.linked = 0
 
 
@@ -84,8 +90,11 @@ class PageTree(HTMLParser):
         self._end_run()
         self._place()
 
-    def _holders(self) -> set[int]:
-        """The elements around the article: its mark's, or else those with over half of the text."""
+    def _holders(self) -> tuple[set[int], int | None]:
+        """The elements that hold the article, and the position of its mark if it has one.
+
+        Without a mark they are those with over half of the text.
+        """
         size, titled = [0 if e.hidden else max(0, e.length - e.linked) for e in self.elements], set()
         for i in range(len(self.elements) - 1, 0, -1):
             e = self.elements[i]
@@ -96,23 +105,33 @@ class PageTree(HTMLParser):
             size[e.parent] += size[i]
         marks = [i for i, e in enumerate(self.elements) if e.tag in ARTICLE and size[i]]
         if not marks:
-            return {i for i, n in enumerate(size) if 2 * n > size[0]}
-        at, holders = max(marks, key=size.__getitem__), set()
+            return {i for i, n in enumerate(size) if 2 * n > size[0]}, None
+        mark = at = max(marks, key=size.__getitem__)
+        holders = set()
         while at >= 0:
             holders.add(at)
             at = self.elements[at].parent
-        return holders
+        return holders, mark
 
     def _place(self) -> None:
-        """Pass on what parts elements lie in; those that hold the article aren't around it."""
-        holders = self._holders()
+        """Pass on what parts elements lie in; those that hold the article aren't around it.
+
+        What lies in a marked article is certain to be content, unless its tag or
+        whole name says that it is another part.
+        """
+        holders, mark = self._holders()
+        inside = {mark}
         for i, e in enumerate(self.elements[1:], 1):
             above = self.elements[e.parent]
+            if e.parent in inside and mark is not None:
+                inside.add(i)
+                e.part = _part_in_article(e.names)
             if i in holders:
                 e.part = "other"
             elif above.part != "other":
                 e.part = above.part
             e.hidden = e.hidden or above.hidden or e.outside and i not in holders
+            e.certain = i in inside and e.part == "other" and not e.hidden
 
     def _end_run(self) -> None:
         text = " ".join("".join(self.held).split())
@@ -174,6 +193,17 @@ def _part(tag: str, names: str) -> str:
     return "around" if tag != "article" and AROUND.search(names) and not INSIDE.search(names) else "other"
 
 
+def _part_in_article(names: str) -> str:
+    """As :func:`_part`, but a name such as social-history, with a word for a topic, names no part."""
+    for name in names.split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        if COMMENT_WORDS.intersection(words):
+            return "comments"
+        if any(map(AROUND.fullmatch, words)) and all(w in BESIDE or AROUND.fullmatch(w) for w in words):
+            return "around"
+    return "other"
+
+
 def features(e: Element) -> list[str]:
     """What speaks for or against an element being content."""
     share = min(3, 4 * e.linked // max(1, e.length))
@@ -213,7 +243,7 @@ class ContentModel:
             for f in features(e):
                 seen = self.seen.get(f, (0.0, 0.0))
                 score = [score[0] + seen[0], score[1] + seen[1]]
-            own.append([score[0], -1e9 if e.hidden else score[1]])
+            own.append([-1e9 if e.certain else score[0], -1e9 if e.hidden else score[1]])
         up, total = [[0.0, 0.0] for _ in elements], own
         for i in range(len(elements) - 1, 0, -1):
             for k in (0, 1):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -18,7 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Signs such as fractions and raised digits, which count as parts of words in patterns.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1))
+                       if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 UNKNOWN = "und"
 #: Labelled documents to learn from, and words and n-grams of each order to keep per language.
 TRAINING_DOCS, KEPT_WORDS, KEPT_GRAMS, LONGEST = 10_000, 20_000, 5_000, 4
@@ -42,7 +46,7 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if order:
                 grams = Counter()
                 for word, n in counts.items():
-                    for g in _grams(word[:100], order):
+                    for g in _grams(word, order):
                         grams[g] += n
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(grams), pa.string()),

@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exprflow.llm.common import stored
@@ -107,12 +107,13 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     files. An empty table gives an empty manifest.
     """
     folder = _uri(folder)
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    keyed = rows.select("page_id", F.sha2("html", 256).alias("content"))
+    html = F.coalesce("html", F.lit(""))
+    rows = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("content"))
+    keyed = rows.select("page_id", "content")
     first = (keyed.groupBy("content").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("content", "first"))
     repeats = stored(keyed.join(first, "content").where("page_id > first")
-                     .select("page_id", F.col("first").alias("refers_to")), "revisits")
+                     .select("page_id", "content", F.col("first").alias("refers_to")), "revisits")
     count = pages.count()
     every = max(1, count // BOUND_IDS)
     sampled = sorted(r[0] for r in pages.where(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0)
@@ -139,9 +140,9 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
             yield from _manifest(shard)
 
     # A repeated row with the id of the response stays a response, as its id isn't larger.
-    written = stored(rows.join(repeats.distinct(), "page_id", "left")
+    written = stored(rows.join(repeats.distinct(), ["page_id", "content"], "left").drop("content")
                      .withColumn("shard", shard_of("page_id"))
-                     .repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "url", "html")
+                     .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "page_id", "url", "html")
                      .mapInArrow(run, MANIFEST), "manifest")
 
     def publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +199,10 @@ def read_archives(spark: SparkSession, folder: str, manifest: DataFrame) -> Data
                 if rows:
                     yield _rows(rows)
 
-    return manifest.select("file").repartition("file").mapInArrow(run, RECORD)
+    # One task for each file; the manifest has one short row for each.
+    place = F.row_number().over(Window.orderBy("file")) - 1
+    listed = manifest.select("file", place.alias("place"))
+    return listed.repartitionById(max(1, manifest.count()), F.col("place")).mapInArrow(run, RECORD)
 
 
 def _parsed(headers: dict[str, str], block: bytes) -> tuple:

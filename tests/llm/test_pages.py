@@ -30,6 +30,18 @@ def test_round_trip_returns_every_payload(spark, tmp_path):
     assert warc.archive_round_trip(df.limit(0)).count() == 0
 
 
+def test_every_payload_is_stored_when_page_ids_repeat(spark, tmp_path):
+    rows = [(3, "u", "same"), (9, "u", "same"), (9, "v", "only here"), (9, "u", "same"), (None, "w", "same")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    read = warc.read_archives(spark, str(tmp_path), warc.write_archives(df, str(tmp_path), shard_rows=1))
+    got = sorted((r.page_id or 0, r.url, r.record_type, r.refers_to, r.payload) for r in read.collect())
+    assert got == [(0, "w", "response", None, b"same"), (3, "u", "response", None, b"same"),
+                   (9, "u", "revisit", 3, None), (9, "u", "revisit", 3, None),
+                   (9, "v", "response", None, b"only here")]
+    files = spark.createDataFrame([(f"{i}",) for i in range(7)], "file string")
+    assert warc.read_archives(spark, str(tmp_path), files).rdd.getNumPartitions() == 7
+
+
 PAGE = ("<html><head><title>T</title><script>var t='</p>';</script></head><body><nav><a href=/>Home</a></nav>"
         "<div class='ad'>Buy now</div><article><h1>Head &amp; line</h1><p>First <b>bo</b>ld.<br>Next {i}<p>Second "
         "block of the text with some more words in it.</article><footer>Legal</footer></body></html>")
@@ -90,3 +102,16 @@ def test_probabilities_equal_a_sum_over_all_labellings():
         total += exp(score)
         each = [x + k * exp(score) for x, k in zip(each, labels)]
     assert all(abs(a - b / total) < 1e-9 for a, b in zip(model.probabilities(tree.elements), each))
+
+
+def test_a_marked_article_keeps_all_its_content(spark):
+    """With a model from pages that have lists in their menus only."""
+    menu = "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul>"
+    df = pages(spark, [PAGE.replace("<nav>", f"<div class=top>{menu}</div><nav>").format(i=i) for i in range(30)])
+    model = html_text.train_content_model(df)
+    page = (f"<body><nav>{menu}</nav>{menu}<article><h1>Title</h1><ul><li>One<li>Two</ul>"
+            "<div class='social-history'><p>A patient's past.</p></div><div class='social-links'>Like us</div>"
+            "<table><caption>Table</caption><tr><th>a<td>1</table><figure><figcaption>Caption</figcaption></figure>"
+            "<dl><dt>Term<dd>Meaning</dl><pre>x  y</pre><aside>Aside</aside><div class=comments>No!</div></article>"
+            f"<footer>{menu}</footer></body>")
+    assert html_text.main_text(page, model) == ("Title One Two A patient's past. Table a 1 Caption Term Meaning x y")
