@@ -238,7 +238,7 @@ def test_equal_values_must_stay_equal_within_a_leak(spark):
 
 def test_number_signs_are_no_letters_and_whole_words_are_learned(spark):
     docs = spark.createDataFrame([(0, "½ ²", None), (1, "Ⅷ 12 _", None), (2, "the cat", "en"), (3, "die Katze", "de"),
-                                  (4, "a" * 150 + "zzz", "xx"), (5, "zzz²", None)], "doc_id long, text string, lang string")
+                                  (4, "a" * 150 + "z" * 150, "xx"), (5, "zzz²", None)], "doc_id long, text string, lang string")
     model = language_id.train_language_model(docs)
     got = {r.doc_id: (r.lang_pred, r.score) for r in language_id.predict_language(docs, model).collect()}
     assert got[0] == got[1] == ("und", 0.0)
