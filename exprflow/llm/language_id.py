@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -19,16 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Signs such as fractions and raised digits, which count as parts of words in patterns.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1))
-                       if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+#: Runs of letters. They may hold number signs such as fractions, so a run without any letter is no word.
+WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 #: Labelled documents to learn from, and words and n-grams of each order to keep per language.
 TRAINING_DOCS, KEPT_WORDS, KEPT_GRAMS, LONGEST = 10_000, 20_000, 5_000, 4
 CACHED_WORDS, SLICE = 300_000, 200
 
 
+def _has_letter(run: str) -> bool:
+    return run.isalpha() or any(map(str.isalpha, run))
+
+
 def _grams(word: str, order: int) -> list[str]:
     padded = f" {word} "
     return [padded[i : i + order] for i in range(len(padded) - order + 1)]
@@ -40,7 +41,8 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             words.setdefault(lang, Counter()).update(WORD.findall((text or "").lower()))
-    for lang, counts in words.items():
+    for lang, found in words.items():
+        counts = Counter({w: n for w, n in found.items() if _has_letter(w)})
         for order in range(LONGEST + 1):
             grams = counts
             if order:
@@ -119,7 +121,9 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, cached = shared.value, {}
-        rows = np.zeros((0, len(model.languages)))
+        # Row 0 stands for runs without letters.
+        none = np.zeros((1, len(model.languages)))
+        rows = none
         languages = pa.array([*model.languages, UNKNOWN], pa.string())
         for batch in batches:
             for start in range(0, len(batch), SLICE):
@@ -127,17 +131,20 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 words = [WORD.findall((t.as_py() or "").lower()) for t in part.column("text")]
                 new = set(chain.from_iterable(words)).difference(cached)
                 if len(cached) + len(new) > CACHED_WORDS:
-                    cached, rows, new = {}, rows[:0], set(chain.from_iterable(words))
-                if new:
-                    rows = np.concatenate([rows, [model.word(w) for w in new]])
-                    cached.update(zip(new, range(len(cached), len(rows))))
+                    cached, rows, new = {}, none, set(chain.from_iterable(words))
+                known = [w for w in new if _has_letter(w)]
+                cached.update(dict.fromkeys(new.difference(known), 0))
+                if known:
+                    cached.update(zip(known, range(len(rows), len(rows) + len(known))))
+                    rows = np.concatenate([rows, [model.word(w) for w in known]])
                 best, scores = [], []
                 for own in words:
-                    if not own or not model.languages:
+                    at = np.fromiter(map(cached.__getitem__, own), np.int64, count=len(own))
+                    at = at[at > 0]
+                    if not len(at) or not model.languages:
                         best.append(len(model.languages))
                         scores.append(0.0)
                         continue
-                    at = np.fromiter(map(cached.__getitem__, own), np.int64, count=len(own))
                     sums = rows[at].sum(axis=0)
                     best.append(int(sums.argmax()))
                     scores.append(float(1 / np.exp(np.maximum(sums - sums.max(), -700)).sum()))

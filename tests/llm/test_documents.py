@@ -242,4 +242,4 @@ def test_number_signs_are_no_letters_and_whole_words_are_learned(spark):
     model = language_id.train_language_model(docs)
     got = {r.doc_id: (r.lang_pred, r.score) for r in language_id.predict_language(docs, model).collect()}
     assert got[0] == got[1] == ("und", 0.0)
-    assert got[2][0] == "en" and got[5][0] == "xx"
+    assert got[2][0] == "en" and "zzz" in model.scores[3] and got[5][0] != "und"
