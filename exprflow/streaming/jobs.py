@@ -28,6 +28,7 @@ def land_batches(counts: DataFrame, landing_dir: str) -> None:
     """Write whole load batches to the landing folder, then list them as complete.
 
     Landing a batch again replaces its rows, so a landing that died is simply repeated.
+    Streams apply each batch once, at its first complete landing.
     """
     (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_seq").parquet(f"{landing_dir}/rows"))
@@ -37,15 +38,24 @@ def land_batches(counts: DataFrame, landing_dir: str) -> None:
 
 def _start(spark: SparkSession, landing_dir: str, handler, checkpoint_dir: str, name: str,
            available_now: bool = True, landings_per_trigger: int | None = None) -> StreamingQuery:
-    """Run ``handler`` on the complete batches of each micro-batch.
+    """Run ``handler`` on the complete batches of each micro-batch that no earlier one applied.
 
+    The applied batches are listed beside the stream's progress, one row for each.
     ``landings_per_trigger`` limits how many landings a micro-batch takes; it never splits one.
     """
+    applied_dir = f"{checkpoint_dir}/applied"
+
     def apply(listed: DataFrame, micro_batch: int) -> None:
-        batches = sorted(r[0] for r in listed.distinct().collect())
+        applied = read_if_there(spark, applied_dir, "batch_seq long, micro_batch long")
+        new = listed.distinct()
+        if applied is not None:
+            new = new.join(applied.where(F.col("micro_batch") < micro_batch), "batch_seq", "left_anti")
+        batches = sorted(r[0] for r in new.collect())
         if batches:
             rows = spark.read.schema(EXPRESSION_COUNTS).parquet(f"{landing_dir}/rows")
             handler(rows.where(F.col("batch_seq").isin(batches)), micro_batch)
+            (spark.createDataFrame([(b,) for b in batches], "batch_seq long").coalesce(1)
+             .write.mode("overwrite").parquet(f"{applied_dir}/micro_batch={micro_batch}"))
 
     reader = spark.readStream.schema("batch_seq long")
     if landings_per_trigger:

@@ -76,3 +76,19 @@ def test_volume_stream_drops_rows_older_than_the_watermark(spark, scratch):
     final_days = {r.load_day for r in spark.read.parquet(os.path.join(out, "final")).collect()}
     assert (T0 + dt.timedelta(days=2)).date() in final_days
     assert (T0 + dt.timedelta(days=12)).date() not in final_days
+
+
+def test_a_batch_that_lands_twice_counts_once(spark, scratch):
+    counts = _counts(spark)
+    landing, at = os.path.join(scratch, "landing"), lambda x: os.path.join(scratch, x)
+    found = []
+    for batches in ((1, 4), (2, 3), (5, 6)):
+        _land(counts, landing, *batches)
+        jobs.start_staging_stream(spark, landing, at("staged"), at("c1"), LIMITS, as_of=T0).awaitTermination()
+        jobs.start_qc_stream(spark, landing, at("qc"), at("c2"), LIMITS).awaitTermination()
+        jobs.start_volume_stream(spark, landing, at("volume"), at("c3")).awaitTermination()
+        found.append([sorted(t.collect()) for t in (SnapshotStore(spark, at("staged")).read(),
+                                                    jobs.read_qc_table(spark, at("qc")),
+                                                    jobs.daily_volume(spark, at("volume")))])
+    assert found[0] == found[1] and found[1] != found[2]
+    assert sum(r.n_rows + r.n_dropped for r in found[2][2]) == counts.count()
