@@ -319,7 +319,7 @@ def _celled(width: int, percent: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, pivots = None, []
-        for batch in batches:
+        for batch in (b.slice(at, SLICE) for b in batches for at in range(0, len(b), SLICE)):
             rows, cells = [], []
             parts = zip(*(batch.column(c).to_pylist() for c in ("region", "part", "is_doc")))
             for i, (s, (region, part, is_doc)) in enumerate(zip(shingle_sets(batch.column("text"), width),
