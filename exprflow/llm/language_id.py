@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Runs of letters. They may hold number signs such as fractions, so a run without any letter is no word.
 WORD = re.compile(r"[^\W\d_]+")
@@ -117,7 +118,26 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     1. A text that is null or has no letter is ``und`` with score 0. Only
     ``text`` is used; repeated rows stay; an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    found = _predicted(docs.select("text", F.struct("doc_id").alias("doc")), model)
+    return found.select(F.col("doc.doc_id").cast("long").alias("doc_id"), "lang_pred", "score")
+
+
+def label_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents that have a text in some language, with a missing ``lang`` filled in.
+
+    Texts that are null or have no letter go. A recorded ``lang`` stays as it is. All
+    rows keep their other columns, whatever their names; an empty table gives an
+    empty result.
+    """
+    found = _predicted(docs.select("text", F.struct(*docs.columns).alias("doc")), model)
+    filled = F.coalesce("doc.lang", "lang_pred").alias("lang")
+    return (found.where(F.col("lang_pred") != UNKNOWN)
+            .select(*(filled if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns)))
+
+
+def _predicted(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """(doc, lang_pred, score) of rows of (text, doc), whatever ``doc`` holds."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, cached = shared.value, {}
@@ -149,7 +169,9 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     best.append(int(sums.argmax()))
                     scores.append(float(1 / np.exp(np.maximum(sums - sums.max(), -700)).sum()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), languages.take(pa.array(best, pa.int32())),
-                     pa.array(scores, pa.float64())], names=["doc_id", "lang_pred", "score"])
+                    [part.column("doc"), languages.take(pa.array(best, pa.int32())),
+                     pa.array(scores, pa.float64())], names=["doc", "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    schema = T.StructType([rows.schema["doc"], T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(run, schema)

@@ -61,15 +61,27 @@ def test_exact_duplicates_keep_the_longest_then_first(spark, monkeypatch):
         assert r.kept == (r.keep_id == r.doc_id)
 
 
-def test_trie_spills_subtrees_and_keeps_every_string():
-    trie, rng, expected = exact_dedup.PatriciaTrie(1_000), random.Random(2), {}
-    for i in range(3_000):
-        key = bytes(rng.choices(b"abc", k=rng.randint(1, 8)))
+@pytest.mark.parametrize("start", [b"", b"<html><head>" * 40])
+def test_trie_spills_subtrees_and_keeps_every_string(start):
+    trie, rng, expected, largest = exact_dedup.PatriciaTrie(5_000), random.Random(2), {}, 0
+    for i in range(6_000):
+        key = start + bytes(rng.choices(b"abc", k=rng.randint(0, 9)))
         expected[key] = expected.get(key, 0) + 1
-        trie.insert(key, (1, len(key), i))
-        if trie.size > trie.limit and trie.by_first:
-            trie.spill()
-    assert {k: g[0] for k, g in trie.entries()} == expected
+        trie.hold(key, (1, len(key), i))
+        largest = max(largest, trie.size)
+    nodes = [n for _, n in trie._under(trie.root, b"")]
+    assert largest <= trie.limit and sum(n.file is not None for n in nodes) > 1
+    found = list(trie.entries())
+    assert len(found) == len(expected) and {k: g[0] for k, g in found} == expected
+
+
+def test_texts_that_begin_alike_share_a_branch():
+    trie, start = exact_dedup.PatriciaTrie(1 << 20), b"the same long beginning " * 100
+    for i in range(50):
+        trie.insert(start + b"%02d" % i, (1, 1, i))
+    assert trie.size < 2 * len(start) + 100 * exact_dedup.NODE_BYTES
+    [only] = trie.root.children.values()
+    assert only.label == start
 
 
 def test_tokens_equal_those_of_the_library(spark):
@@ -243,3 +255,18 @@ def test_number_signs_are_no_letters_and_whole_words_are_learned(spark):
     got = {r.doc_id: (r.lang_pred, r.score) for r in language_id.predict_language(docs, model).collect()}
     assert got[0] == got[1] == ("und", 0.0)
     assert got[2][0] == "en" and "zzz" in model.scores[3] and got[5][0] != "und"
+
+
+def test_missing_languages_are_filled_in_and_texts_without_letters_go(spark):
+    # "lang_pred", "score" and "doc" clash with names that the operator uses.
+    schema = "doc_id long, text string, lang string, lang_pred int, score string, doc string"
+    rows = [(1, "the cat and the dog", "en", 1, "a", "b"), (2, "die Katze und der Hund", "de", 2, "a", "b"),
+            (3, "the dog", None, 3, "a", None), (3, "the dog", None, 3, "a", None), (None, "der Hund", None, 4, None, "b"),
+            (5, "12 34", "en", 5, "a", "b"), (6, None, "en", 6, "a", "b"), (7, "the dog", "de", 7, "a", "b")]
+    docs = spark.createDataFrame(rows, schema)
+    model = language_id.train_language_model(docs.where("doc_id < 3"))
+    got = language_id.label_documents(docs, model)
+    assert got.columns == docs.columns
+    labelled = [(*r[:2], lang, *r[3:]) for r, lang in zip(rows, ["en", "de", "en", "en", "de", None, None, "de"]) if lang]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(labelled, key=str)
+    assert language_id.label_documents(docs.limit(0), model).collect() == []
