@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame. Its result is
 stored and read again as the next one's input. All but the last return the
-columns of ``documents``.
+columns of ``documents``. Null and empty texts go in the first stage. Rows that repeat
+as a whole go in the second. Rows without an id stay, unless another row has their
+text. Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -16,14 +18,13 @@ from exprflow.sources.tables import table_path
 
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that have no text in any language."""
-    found = language_id.predict_language(docs, language_id.train_language_model(docs))
-    return without_ids(docs, found.where(found["lang_pred"] == language_id.UNKNOWN))
+    """Drop documents that have no text in any language, and label those without a language."""
+    return language_id.label_documents(docs, language_id.train_language_model(docs))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return without_ids(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    """Keep one document of each group of equal texts, also of rows that repeat as a whole."""
+    return exact_dedup.distinct_documents(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
