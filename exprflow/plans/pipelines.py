@@ -46,7 +46,7 @@ from exprflow.operators.staging import (
     upsert,
 )
 from exprflow.sources import series_matrix as sm
-from exprflow.sources.snapshots import SnapshotStore
+from exprflow.sources.snapshots import Snapshot, SnapshotStore
 from exprflow.sources.study_matrices import (
     matrix_counts,
     matrix_rows,
@@ -145,35 +145,52 @@ def pending_batches(counts: DataFrame, after: int | None) -> list[int]:
     return [r[0] for r in df.orderBy("batch_seq").collect()]
 
 
+def staged_store(spark: SparkSession, root: str) -> SnapshotStore:
+    """The snapshots of a staged table, dealt into buckets by sample."""
+    return SnapshotStore(spark, root, bucket_by="sample_id")
+
+
+def load_batches(store: SnapshotStore, source: DataFrame, last_batch: int,
+                 limits: QcLimits = QcLimits(), as_of=None) -> Snapshot:
+    """Apply the batches of ``source`` to the staged table in ``store`` and publish the result.
+
+    A batch holds few of all samples. Only their buckets are read, merged and written.
+    """
+    current = store.latest()
+    touched = store.buckets_of(source.select(clean_id("sample_id").alias("sample_id")))
+    mark = current.mark if current else None
+    if current and mark is None:
+        mark = store.read(current).agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    target = store.read(current, touched) if current else None
+    merged = refresh_staging(source, target, as_of, limits, start_mark=mark)
+    return store.publish(merged, last_batch, stageable_load_mark(source, mark), touched)
+
+
 def run_incremental_staging(spark: SparkSession, counts: DataFrame, store_root: str,
                             limits: QcLimits = QcLimits(), as_of=None,
-                            batches_per_run: int = 1, max_runs: int | None = None
+                            batches_per_run: int | None = None, max_runs: int | None = None
                             ) -> list[StagingRun]:
     """Keep the staged table at ``store_root`` current from the batches of ``counts``.
 
     Resumes after the last published snapshot. Each run applies the next
-    ``batches_per_run`` pending batches in ``batch_seq`` order (rows at or
-    before the table's latest ``loaded_at`` are skipped), writes the merged
-    table as a new snapshot and publishes it only after the write succeeds.
+    ``batches_per_run`` pending batches, by default all, in ``batch_seq`` order (rows at or
+    before the table's latest ``loaded_at`` are skipped). The rows are the same
+    however many batches a run takes. It publishes a new snapshot only after its write succeeds.
     Every run reads the previous snapshot back from storage, so lineage never
     grows across runs. ``max_runs`` stops early, as a scheduler would between
     daily triggers.
     """
-    store = SnapshotStore(spark, store_root)
+    store = staged_store(spark, store_root)
     current = store.latest()
     pending = pending_batches(counts, current.last_batch if current else None)
+    size = batches_per_run or max(1, len(pending))
     runs: list[StagingRun] = []
-    for start in range(0, len(pending), max(1, batches_per_run)):
+    for start in range(0, len(pending), size):
         if max_runs is not None and len(runs) >= max_runs:
             break
-        chunk = pending[start:start + batches_per_run]
-        target = store.read(current) if current else None
+        chunk = pending[start:start + size]
         source = counts.where(F.col("batch_seq").between(chunk[0], chunk[-1]))
-        mark = current.mark if current else None
-        merged = refresh_staging(source, target, as_of, limits,
-                                 start_mark=mark if target is not None else None)
-        current = store.publish(merged, last_batch=chunk[-1],
-                                mark=stageable_load_mark(source, mark))
+        current = load_batches(store, source, chunk[-1], limits, as_of)
         runs.append(StagingRun(chunk[0], chunk[-1], current.version))
     return runs
 
@@ -199,7 +216,9 @@ def repair_staging(spark: SparkSession, store: SnapshotStore, rebuilt: DataFrame
     current = store.latest()
     repair = materialize(spark, rows_to_repair(store.read(current), rebuilt), f"{out_dir}/repaired_rows")
     if repair.head(1):
-        store.publish(upsert(store.read(current), repair.drop("reason")), current.last_batch, current.mark)
+        touched = store.buckets_of(repair)
+        repaired = upsert(store.read(current, touched), repair.drop("reason"))
+        store.publish(repaired, current.last_batch, current.mark, touched)
     return repair
 
 

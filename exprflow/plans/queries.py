@@ -236,33 +236,29 @@ def staged_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_staging_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every daily batch in order into a snapshot-published staged table.
 
-    A catch-up run applies up to ``CATCH_UP_BATCHES`` pending batches at once,
-    with the same result as one run per batch; see ``run_incremental_staging``.
+    The catch-up run applies all pending batches at once, with the same result as
+    one run per batch; see ``run_incremental_staging``.
     """
     root = f"{_work(spark, 'staging')}/staged"
-    pipe.run_incremental_staging(spark, _counts(spark, tables_dir), root,
-                                 _limits(spark, tables_dir), batches_per_run=CATCH_UP_BATCHES)
+    pipe.run_incremental_staging(spark, _counts(spark, tables_dir), root, _limits(spark, tables_dir))
     return SnapshotStore(spark, root).read()
 
 
-CATCH_UP_BATCHES = 64
-
-
 def staging_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair the incrementally loaded staged table where late uploads were skipped."""
     work = _work(spark, "staging")
     counts, limits = _counts(spark, tables_dir), _limits(spark, tables_dir)
-    pipe.run_incremental_staging(spark, counts, f"{work}/staged", limits, batches_per_run=CATCH_UP_BATCHES)
-    repaired = pipe.repair_staging(spark, SnapshotStore(spark, f"{work}/staged"),
+    pipe.run_incremental_staging(spark, counts, f"{work}/staged", limits)
+    repaired = pipe.repair_staging(spark, pipe.staged_store(spark, f"{work}/staged"),
                                    pipe.stage_all(counts, limits), work)
     return repaired.drop("updated_at")
 
 
 def staged_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every daily batch incrementally, then list the published staged snapshots."""
+    """Load the daily batches in weekly runs, then list the published staged snapshots."""
     root = f"{_work(spark, 'staging')}/staged"
     pipe.run_incremental_staging(spark, _counts(spark, tables_dir), root,
-                                 _limits(spark, tables_dir), batches_per_run=CATCH_UP_BATCHES)
+                                 _limits(spark, tables_dir), batches_per_run=7)
     return SnapshotStore(spark, root).history()
 
 

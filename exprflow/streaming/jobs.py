@@ -19,8 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from exprflow.functions.columns import utc_day
 from exprflow.operators.counts import valid_counts
 from exprflow.operators.normalization import QC_COLUMNS, QcLimits, sample_qc_verdict
-from exprflow.operators.staging import refresh_staging, stageable_load_mark
-from exprflow.sources.snapshots import SnapshotStore
+from exprflow.plans.pipelines import load_batches, staged_store
 from exprflow.sources.tables import EXPRESSION_COUNTS, read_if_there, read_table
 
 
@@ -75,7 +74,7 @@ def staging_handler(spark: SparkSession, store_root: str, limits: QcLimits = QcL
     Batches at or below the last published batch are ignored, so a replayed
     micro-batch is a no-op; a new snapshot is published only after its write.
     """
-    store = SnapshotStore(spark, store_root)
+    store = staged_store(spark, store_root)
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
         current = store.latest()
@@ -85,11 +84,7 @@ def staging_handler(spark: SparkSession, store_root: str, limits: QcLimits = QcL
         top = pending.agg(F.max("batch_seq")).first()[0]
         if top is None:
             return
-        target = store.read(current) if current is not None else None
-        mark = current.mark if current is not None else None
-        merged = refresh_staging(pending, target, as_of, limits,
-                                 start_mark=mark if target is not None else None)
-        store.publish(merged, last_batch=int(top), mark=stageable_load_mark(pending, mark))
+        load_batches(store, pending, int(top), limits, as_of)
 
     return apply
 

@@ -104,3 +104,30 @@ def test_incremental_runs_resume_and_ignore_reruns(spark, scratch):
     assert final == sorted(_one_by_one(spark, counts, limits, T0).collect())
     again = stg.refresh_staging(counts.where("batch_seq = 4"), store.read(), T0, limits)
     assert sorted(again.collect()) == final
+
+
+def test_a_batch_with_one_sample_writes_one_bucket(spark, scratch):
+    # Made-up uploads of 40 samples, then a second upload of one of them.
+    rows = [("GSE1", f"S{s}", f"G{g}", float(g + s), _day(1), 1) for s in range(40) for g in range(5)]
+    rows += [("GSE1", "s7 ", f"G{g}", float(g * 9), _day(2), 2) for g in range(6)]
+    counts, limits = spark.createDataFrame(rows, SCHEMA), QcLimits(min_library_size=0, min_genes_detected=0)
+    pipe.run_incremental_staging(spark, counts, scratch, limits, T0, batches_per_run=1)
+    store = pipe.staged_store(spark, scratch)
+    latest = store.latest()
+    assert latest.version == 2 and len(latest.folders) > 10
+    assert sum("/v000002-" in folder for folder in latest.folders) == 1
+    assert sorted(store.read().collect()) == sorted(_one_by_one(spark, counts, limits, T0).collect())
+    assert [r.n_rows for r in store.history().orderBy("version").collect()] == [200, 201]
+    # With other buckets the table is dealt anew as a whole.
+    other = SnapshotStore(spark, scratch, bucket_by="sample_id", buckets=3)
+    pipe.load_batches(other, counts.where("batch_seq = 2").withColumn("loaded_at", F.lit(_day(3))), 3, limits, T0)
+    assert len(other.latest().folders) == 3 and other.read().count() == 201
+
+
+def test_a_table_without_usable_rows_can_be_read_and_loaded_later(spark, scratch):
+    counts, limits = _batches(spark), QcLimits(min_library_size=0, min_genes_detected=0)
+    store = pipe.staged_store(spark, scratch)
+    pipe.load_batches(store, counts.withColumn("raw_count", F.lit(-1.0)), 0, limits, T0)
+    assert store.read().count() == 0 and store.history().first().n_rows == 0
+    pipe.run_incremental_staging(spark, counts, scratch, limits, T0)
+    assert sorted(store.read().collect()) == sorted(_one_by_one(spark, counts, limits, T0).collect())
