@@ -128,36 +128,52 @@ def class_keys(shingles: np.ndarray, percent: int, bands: np.ndarray) -> dict[in
 def region_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of positions that connect all groups of similar sets, found exactly.
 
-    Distances to the first set serve as a window: only sets about as far from
-    it can be similar. Sets that are connected already aren't compared again.
+    A set lacks at most ``100 - percent`` percent of a similar one's shingles. The
+    rarest of each, one more than it may lack, therefore have one in common. Only
+    sets that meet there are compared, unless they are connected already or their
+    distances to the first set differ too much.
     """
     n, sizes = len(sets), np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    marked = np.zeros(codes.max() + 1, bool)
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    starts, owners = np.concatenate([[0], np.cumsum(sizes)]), np.repeat(np.arange(n), sizes)
+    rarity = np.empty(len(counts), np.int64)
+    rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    codes = np.sort(owners * len(counts) + rarity[codes]) % len(counts)
+    counts = np.sort(counts)
+    rare = np.arange(len(codes)) - starts[owners] <= sizes[owners] * (100 - percent) // 100
+    rare &= counts[codes] > 1
+    rare_codes, rare_owners = codes[rare], owners[rare]
+    rare_starts = np.searchsorted(rare_owners, np.arange(n + 1))
+    marked = np.zeros(len(counts), bool)
     group, near, links = np.arange(n), 1 - percent / 100 + 1e-9, []
-    away = None
-    for i in range(n - 1):
-        rest = group[i + 1 :] != group[i]
-        if away is not None:
-            rest &= np.abs(away[i + 1 :] - away[i]) <= near
-        if not rest.any():
-            continue
+
+    def in_common(i: int, first: int, later: np.ndarray) -> np.ndarray:
+        """Shingles that set ``i`` shares with each of ``later``, all from ``first`` on."""
         own = codes[starts[i] : starts[i + 1]]
         marked[own] = True
-        if rest.sum() * 4 < len(rest):
-            later = np.flatnonzero(rest) + i + 1
-            common = np.array([np.count_nonzero(marked[codes[starts[j] : starts[j + 1]]])
-                               for j in later])
+        if len(later) * 4 < n - first:
+            found = np.array([np.count_nonzero(marked[codes[starts[j] : starts[j + 1]]]) for j in later])
         else:
-            later = np.arange(i + 1, n)
-            common = np.add.reduceat(marked[codes[starts[i + 1] :]].astype(np.int64),
-                                     starts[i + 1 : -1] - starts[i + 1])
+            found = np.add.reduceat(marked[codes[starts[first] :]].astype(np.int64),
+                                    starts[first:-1] - starts[first])[later - first]
         marked[own] = False
-        union = sizes[later] + sizes[i] - common
-        if i == 0:
-            away = np.concatenate([[0.0], 1 - common / union])
-        for j in later[100 * common >= percent * union]:
+        return found
+
+    common = in_common(0, 0, np.arange(n))
+    away = 1 - common / (sizes + sizes[0] - common)
+    for i in range(n - 1):
+        own, rest = rare_codes[rare_starts[i] : rare_starts[i + 1]], rare_starts[i + 1]
+        if not len(own) or (group[i + 1 :] == group[i]).all():
+            continue
+        marked[own] = True
+        meets = np.zeros(n, bool)
+        meets[rare_owners[rest:][marked[rare_codes[rest:]]]] = True
+        marked[own] = False
+        later = np.flatnonzero(meets & (group != group[i]) & (np.abs(away - away[i]) <= near))
+        if not len(later):
+            continue
+        common = in_common(i, i + 1, later)
+        for j in later[100 * common >= percent * (sizes[later] + sizes[i] - common)]:
             if group[j] != group[i]:
                 links.append((i, int(j)))
                 group[group == group[j]] = group[i]

@@ -87,3 +87,21 @@ def test_similar_sets_share_a_class():
                         continue
                     one, two = (nj.class_keys(x, percent, bands) for x in (base, other))
                     assert any(np.intersect1d(one[b], two[b]).size for b in one.keys() & two.keys())
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_links_within_a_region_connect_the_same_sets_as_all_pairs(percent):
+    import numpy as np
+    rng = np.random.default_rng(percent)
+    for n, values in [(1, 5), (2, 1), (30, 9), (50, 40)]:
+        sets = [np.unique(rng.integers(0, values, rng.integers(1, 25), dtype=np.uint64)) for _ in range(n)]
+        pairs = [(i, j) for i in range(n) for j in range(i + 1, n)
+                 if 100 * len(np.intersect1d(sets[i], sets[j])) >= percent * len(np.union1d(sets[i], sets[j]))]
+        grouped = []
+        for links in (pairs, nj.region_links(sets, percent)):
+            group = list(range(n))
+            for i, j in links:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+            grouped.append(group)
+        assert grouped[0] == grouped[1]
