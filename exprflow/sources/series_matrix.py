@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exprflow.functions.columns import parse_number, strip_chars
+from exprflow.sources.tables import new_work_dir
 
 TABLE_BEGIN = "!series_matrix_table_begin"
 TABLE_END = "!series_matrix_table_end"
@@ -38,16 +39,29 @@ def series_name(file_name_col) -> F.Column:
 def series_lines_from_files(spark: SparkSession, paths) -> DataFrame:
     """Read stored series-matrix files (plain or ``.gz``) into ``(file_name, line_no, line)``.
 
-    Each file is read whole by one task (gzip cannot be split) and exploded
-    into numbered lines; invalid UTF-8 is replaced. Scale comes from the
-    number of files; each file must fit in one string.
+    Files are read line by line, so their size doesn't matter; a plain file is shared out to
+    one task per block, a gzipped one can't be split. A line's number is its
+    place in its block plus the lines of the blocks before. The lines are stored
+    first, so that every later scan sees the same places. Invalid UTF-8 is replaced.
     """
-    raw = (spark.read.text(paths, wholetext=True)
-           .select(F.col("_metadata.file_name").alias("file_name"),
-                   F.make_valid_utf8(F.col("value")).alias("value")))
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return (raw.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+    path = new_work_dir(spark, "series-lines")
+    (spark.read.text(paths, lineSep="\n")
+     .select(F.col("_metadata.file_path").alias("file_path"),
+             F.col("_metadata.file_name").alias("file_name"),
+             F.col("_metadata.file_block_start").alias("block"),
+             F.monotonically_increasing_id().alias("place"),
+             F.make_valid_utf8(F.col("value")).alias("line"))
+     .write.parquet(path))
+    lines = spark.read.parquet(path)
+    before = (Window.partitionBy("file_path").orderBy("block")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = (lines.groupBy("file_path", "block")
+              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+              .select("file_path", "block", "first",
+                      F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
+    number = F.col("place") - F.col("first") + F.col("earlier") + 1
+    return (lines.join(blocks, on=["file_path", "block"])
+            .select("file_name", number.alias("line_no"), "line"))
 
 
 def read_series_counts(spark: SparkSession, paths) -> DataFrame:

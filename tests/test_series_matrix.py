@@ -79,6 +79,27 @@ def test_parse_stored_files(spark, scratch, gz):
     assert cells.count() == 9
 
 
+def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path):
+    wanted = {}
+    for name, end in [("GSE8_series_matrix.txt", "\n"), ("GSE9_series_matrix.txt", "\r\n"),
+                      ("GSE10_series_matrix.txt.gz", "\n")]:
+        body = "".join(f"line {i}" * (i % 4) + end for i in range(300)).encode()
+        with (gzip.open if name.endswith("gz") else open)(tmp_path / name, "wb") as fh:
+            fh.write(body)
+        wanted |= {(name, i + 1): line for i, line in enumerate(body.decode().split("\n")[:-1])}
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes",
+                                             "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        lines = sm.series_lines_from_files(spark, str(tmp_path)).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(lines) == len(wanted)
+    assert {(r.file_name, r.line_no): r.line for r in lines} == wanted
+
+
 def test_missing_end_marker_runs_to_end_and_no_table_gives_nothing(spark):
     no_end = _lines(spark, "GSE2_series_matrix.txt", SAMPLE_FILE[:-1])
     assert sm.series_counts(sm.annotate_lines(no_end)).count() == 9
