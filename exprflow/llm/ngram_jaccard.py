@@ -134,17 +134,22 @@ def region_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     distances to the first set differ too much.
     """
     n, sizes = len(sets), np.array([len(s) for s in sets])
-    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    starts, owners = np.concatenate([[0], np.cumsum(sizes)]), np.repeat(np.arange(n), sizes)
-    rarity = np.empty(len(counts), np.int64)
-    rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
-    codes = np.sort(owners * len(counts) + rarity[codes]) % len(counts)
-    counts = np.sort(counts)
-    rare = np.arange(len(codes)) - starts[owners] <= sizes[owners] * (100 - percent) // 100
-    rare &= counts[codes] > 1
-    rare_codes, rare_owners = codes[rare], owners[rare]
-    rare_starts = np.searchsorted(rare_owners, np.arange(n + 1))
-    marked = np.zeros(len(counts), bool)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    rarity = np.empty(len(counts), np.int32)
+    rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.int32)
+    alone = np.count_nonzero(counts == 1)
+    codes, rare = np.empty(starts[-1], np.int32), []
+    for s, start in zip(sets, starts):
+        own = np.sort(rarity[np.searchsorted(shingles, s)])
+        codes[start : start + len(s)] = own
+        own = own[: len(s) * (100 - percent) // 100 + 1]
+        rare.append(own[own >= alone])
+    del shingles, counts
+    rare_starts = np.concatenate([[0], np.cumsum([len(r) for r in rare])])
+    rare_codes = np.concatenate(rare)
+    rare_owners = np.repeat(np.arange(n, dtype=np.int32), [len(r) for r in rare])
+    marked = np.zeros(len(rarity), bool)
     group, near, links = np.arange(n), 1 - percent / 100 + 1e-9, []
 
     def in_common(i: int, first: int, later: np.ndarray) -> np.ndarray:
@@ -154,7 +159,7 @@ def region_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         if len(later) * 4 < n - first:
             found = np.array([np.count_nonzero(marked[codes[starts[j] : starts[j + 1]]]) for j in later])
         else:
-            found = np.add.reduceat(marked[codes[starts[first] :]].astype(np.int64),
+            found = np.add.reduceat(marked[codes[starts[first] :]].astype(np.int32),
                                     starts[first:-1] - starts[first])[later - first]
         marked[own] = False
         return found
@@ -296,26 +301,29 @@ def _met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _rows(_DOC_COLUMNS, a=_one_list(links["a"]), b=_one_list(links["b"]))
 
 
-def _by_region(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by region, as one table per region."""
-    held: list[pa.RecordBatch] = []
+def _regions(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[list, list]]:
+    """Ids and shingle sets of one region after the other, from rows sorted by region.
+
+    Texts are let go as soon as their shingles are known.
+    """
+    now, ids, sets = None, [], []
     for batch in batches:
-        regions = batch.column("region").to_numpy()
-        cuts = np.flatnonzero(np.diff(regions)) + 1
-        for a, b in zip([0, *cuts], [*cuts, len(batch)]):
-            if held and held[0].column("region")[0].as_py() != regions[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
+        for region, set_id, shingles in zip(batch.column("region").to_pylist(),
+                                            batch.column("set_id").to_pylist(),
+                                            shingle_sets(batch.column("text"), width)):
+            if region != now and ids:
+                yield ids, sets
+                ids, sets = [], []
+            now = region
+            ids.append(set_id)
+            sets.append(shingles)
+    if ids:
+        yield ids, sets
 
 
 def _joined(width: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _by_region(b for b in batches if len(b)):
-            ids = table.column("set_id").to_pylist()
-            sets = [s for c in table.column("text").chunks for s in shingle_sets(c, width)]
+        for ids, sets in _regions(batches, width):
             links = region_links(sets, percent)
             if links:
                 yield pa.RecordBatch.from_arrays(
