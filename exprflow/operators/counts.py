@@ -1,8 +1,10 @@
 """Count-cell validation: the first step of every expression job.
 
-Deduplication is an aggregation over every column, so Spark combines
-identical rows inside each input task before the shuffle: a group of copies,
-however large, reaches the exchange as one row per task.
+Counts are shuffled once, by cleaned sample id. A sample's rows then lie in one
+partition, where copies, upload totals and the latest upload of each gene are
+found without moving the rows again. A sample has about one row per catalog gene
+and upload, so it stays small however much the table grows. Rows of one sample
+also lie next to each other in the shuffle files, where they compress well.
 """
 
 from __future__ import annotations
@@ -10,16 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprflow.functions.columns import invalid_count_reason, is_valid_count
+from exprflow.functions.columns import clean_id, invalid_count_reason, is_valid_count
 
 COUNT_COLUMNS = ["series_id", "sample_id", "gene_id", "raw_count", "loaded_at", "batch_seq"]
+#: The cleaned sample id, by which the rows are dealt to partitions.
+SAMPLE_KEY = "sample_key"
+
+
+def by_sample(counts: DataFrame) -> DataFrame:
+    """The counts with their ``sample_key``, all rows of a sample in one partition."""
+    return counts.withColumn(SAMPLE_KEY, clean_id("sample_id")).repartition(SAMPLE_KEY)
 
 
 def valid_counts(counts: DataFrame) -> DataFrame:
     """Distinct count rows whose count is present, finite and not negative.
 
     Zeros stay (a zero is a measurement) and NULL gene ids stay; every value is
-    carried unchanged.
+    carried unchanged. Further columns are compared too. Rows dealt :func:`by_sample`
+    stay where they are.
     """
     return counts.where(is_valid_count("raw_count")).dropDuplicates()
 

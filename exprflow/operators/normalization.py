@@ -1,12 +1,8 @@
 """Transcripts per million and per-upload quality control.
 
 An upload is the rows sharing ``sample_id`` exactly as written and
-``loaded_at``. Per-upload totals are one partial aggregation (combined inside
-each task before the shuffle, so a huge upload never lands whole in one
-task) joined back to the rows. The per-upload table grows with the data, so
-the join is left to adaptive execution: it broadcasts the table while its
-measured size is small and otherwise uses a sort-merge join whose skewed
-partitions it splits.
+``loaded_at``. Its totals are added to its rows by a window. An upload has about
+one row per catalog gene, and rows that were dealt by sample are not shuffled for it.
 """
 
 from __future__ import annotations
@@ -24,6 +20,7 @@ from exprflow.functions.columns import (
     qc_fail_reason,
     qc_pass,
 )
+from exprflow.operators.counts import SAMPLE_KEY
 
 UPLOAD_KEYS = ["sample_id", "loaded_at"]
 
@@ -75,11 +72,6 @@ def _metric_columns(total: Column, detected: Column, mito: Column) -> dict[str,
     }
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    """Equi-join on ``keys``, which are never NULL, keeping one copy of each key column."""
-    return left.join(right, on=list(keys), how="inner")
-
-
 def with_upload_totals(valid: DataFrame, gene_lengths: DataFrame | None = None,
                        default_length: float = DEFAULT_GENE_LENGTH,
                        upload_keys=tuple(UPLOAD_KEYS)) -> DataFrame:
@@ -90,10 +82,10 @@ def with_upload_totals(valid: DataFrame, gene_lengths: DataFrame | None = None,
     divided by its gene's length (the default when missing, NULL or not
     positive). The length table is one row per catalog gene, which does not
     grow with the data, so it is broadcast. ``upload_keys`` names the columns
-    that identify one sample's measurement set.
+    that identify one sample's measurement set; rows without one of them are left out.
     """
-    keys = list(upload_keys)
-    df = valid
+    keys = [SAMPLE_KEY] * (SAMPLE_KEY in valid.columns) + list(upload_keys)
+    df = valid.dropna(subset=keys)
     if gene_lengths is not None:
         lengths = gene_lengths.select(
             "gene_id", effective_length("gene_length", default_length).alias("_length"))
@@ -103,13 +95,14 @@ def with_upload_totals(valid: DataFrame, gene_lengths: DataFrame | None = None,
     else:
         df = df.withColumn("_rate", F.col("raw_count"))
     mito_flag = F.coalesce(is_mitochondrial("gene_id"), F.lit(False))
-    totals = df.groupBy(*keys).agg(
-        F.sum("_rate").alias("_rate_total"),
-        F.sum("raw_count").alias("_total"),
-        F.count(F.when(F.col("raw_count") > 0, F.lit(1))).alias("_detected"),
-        F.sum(F.when(mito_flag, F.col("raw_count")).otherwise(F.lit(0.0))).alias("_mito"),
+    upload = Window.partitionBy(*keys)
+    df = df.select(
+        "*",
+        F.sum("_rate").over(upload).alias("_rate_total"),
+        F.sum("raw_count").over(upload).alias("_total"),
+        F.count(F.when(F.col("raw_count") > 0, F.lit(1))).over(upload).alias("_detected"),
+        F.sum(F.when(mito_flag, F.col("raw_count")).otherwise(F.lit(0.0))).over(upload).alias("_mito"),
     )
-    df = _join_on(df, totals, keys)
     tpm = F.when(F.col("_rate_total") > 0,
                  F.col("_rate") / F.col("_rate_total") * F.lit(1_000_000.0)).otherwise(F.lit(0.0))
     metrics = _metric_columns(F.col("_total"), F.col("_detected"), F.col("_mito"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprflow.functions.columns import clean_id, is_valid_count
-from exprflow.operators.counts import valid_counts
+from exprflow.operators.counts import SAMPLE_KEY, by_sample, valid_counts
 from exprflow.operators.normalization import QcLimits, normalize_rows
 
 STAGED_COLUMNS = ["gene_id", "sample_id", "raw_count", "tpm", "log2_tpm_plus1",
@@ -31,12 +31,7 @@ def as_of_column(as_of: dt.datetime | Column | None) -> Column:
 
 
 def _usable() -> Column:
-    """Rows that staging keeps.
-
-    The test stands within the aggregation, not in a filter: Spark would push a
-    filter into one side of the join with upload totals only, and then deduplicate
-    all counts twice.
-    """
+    """Rows that staging keeps."""
     return (
         F.col("gene_id").isNotNull() & F.col("sample_id").isNotNull()
         & F.col("tpm").isNotNull() & (F.col("tpm") >= 0)
@@ -61,9 +56,10 @@ WINNER_FIELDS = ["loaded_at", "raw_count", "tpm", "log2_tpm_plus1", "qc_pass", "
 
 def _cleaned(normalized: DataFrame) -> DataFrame:
     """Rows with cleaned keys and reason, and whether they are usable."""
-    return normalized.select(
+    rows = normalized if SAMPLE_KEY in normalized.columns else by_sample(normalized)
+    return rows.select(
         clean_id("gene_id").alias("gene_id"),
-        clean_id("sample_id").alias("sample_id"),
+        F.col(SAMPLE_KEY).alias("sample_id"),
         F.col("raw_count").cast("double").alias("raw_count"),
         F.col("tpm").cast("double").alias("tpm"),
         F.col("log2_tpm_plus1").cast("double").alias("log2_tpm_plus1"),
@@ -79,8 +75,7 @@ def stage(normalized: DataFrame, as_of=None) -> DataFrame:
     The winner of a key is its latest upload, then the larger measures,
     ``qc_pass`` true and the greater reason, NULL last. That order is the
     ordering of a struct of those fields (NULL sorts lowest), so the winner is
-    the maximum struct: a partial aggregation that combines a key's rows
-    inside each task before the shuffle, however many uploads the key has.
+    the maximum struct, found where the sample's rows lie.
     """
     fields = F.struct(*[F.col(c) for c in WINNER_FIELDS])
     winner = F.max(F.when(F.col("_usable"), fields)).alias("_w")
@@ -203,12 +198,12 @@ def refresh_staging(source: DataFrame, target: DataFrame | None, as_of=None,
     ``start_mark`` is the target's latest load time when it is already known
     (for example from the snapshot log); otherwise it is read from the target.
     """
-    valid = valid_counts(source)
+    valid = valid_counts(by_sample(source))
     if start_mark is not None or target is None:
         start = F.timestamp_micros(F.lit(start_mark).cast("long"))
     else:
         start = latest_load_time(target)
-    marks = batch_marks(valid, start)
+    marks = batch_marks(source.where(is_valid_count("raw_count")), start)
     kept = (
         valid.join(F.broadcast(marks), on="batch_seq", how="inner")
         .where(F.col("_mark").isNull() | (F.col("loaded_at") > F.col("_mark")))

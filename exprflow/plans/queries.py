@@ -72,7 +72,8 @@ def _gene_stats(spark, d) -> DataFrame:
 
 
 def _gene_expression(spark, d) -> DataFrame:
-    return pipe.gene_expression_table(_staged(spark, d))
+    """Staged rows are stored first: gene statistics and the rows they join each need all of them."""
+    return pipe.gene_expression_table(pipe.materialize(spark, _staged(spark, d), f"{_work(spark, 'staged')}/staged"))
 
 
 def _conditions(spark, d) -> DataFrame:
@@ -89,7 +90,7 @@ def _signatures(spark, d, as_of=None) -> DataFrame:
 
 
 def _verdict(spark, d) -> DataFrame:
-    return norm.sample_qc_verdict(cnt.valid_counts(_counts(spark, d)), _limits(spark, d))
+    return norm.sample_qc_verdict(cnt.valid_counts(cnt.by_sample(_counts(spark, d))), _limits(spark, d))
 
 
 def _work(spark, name) -> str:
@@ -111,12 +112,12 @@ def invalid_counts_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def tpm_per_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TPM and log2(TPM + 1) of every valid row within its upload."""
-    return norm.tpm(cnt.valid_counts(_counts(spark, tables_dir)))
+    return norm.tpm(cnt.valid_counts(cnt.by_sample(_counts(spark, tables_dir))))
 
 
 def sample_qc_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload: library size, detected genes and mitochondrial share."""
-    return norm.sample_qc_metrics(cnt.valid_counts(_counts(spark, tables_dir)))
+    return norm.sample_qc_metrics(cnt.valid_counts(cnt.by_sample(_counts(spark, tables_dir))))
 
 
 def sample_qc_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def mito_fraction_top_samples(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def library_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads per log2 library-size bin, split by standardized condition."""
-    metrics = norm.sample_qc_metrics(cnt.valid_counts(_counts(spark, tables_dir)))
+    metrics = norm.sample_qc_metrics(cnt.valid_counts(cnt.by_sample(_counts(spark, tables_dir))))
     labelled = metrics.withColumn("_sid", clean_id("sample_id")).join(
         _conditions(spark, tables_dir).withColumnRenamed("sample_id", "_sid"), on="_sid", how="left")
     return (labelled.select(F.coalesce(F.col("condition"), F.lit("UNLABELLED")).alias("condition"),
@@ -177,7 +178,7 @@ def library_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload: TPM total near one million, negative log values, fraction in [0, 1]."""
-    valid = cnt.valid_counts(_counts(spark, tables_dir))
+    valid = cnt.valid_counts(cnt.by_sample(_counts(spark, tables_dir)))
     return inv.audit_normalization(norm.with_upload_totals(valid))
 
 
@@ -228,7 +229,7 @@ def passing_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staged_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized rows that staging drops or supersedes, with the reason."""
-    normalized = norm.normalize_rows(cnt.valid_counts(_counts(spark, tables_dir)),
+    normalized = norm.normalize_rows(cnt.valid_counts(cnt.by_sample(_counts(spark, tables_dir))),
                                      _limits(spark, tables_dir))
     return stg.staged_rejects(normalized)
 
@@ -454,7 +455,9 @@ def clustered_signatures_write(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _sample_series(spark, d) -> DataFrame:
-    return _counts(spark, d).select(clean_id("sample_id").alias("sample_id"), "series_id").distinct()
+    """Each sample's studies, stored so that Spark knows how small they are when it joins them."""
+    pairs = _counts(spark, d).select(clean_id("sample_id").alias("sample_id"), "series_id").distinct()
+    return pipe.materialize(spark, pairs, f"{_work(spark, 'series')}/sample_series")
 
 
 def _stored_expression(spark, d) -> DataFrame:
