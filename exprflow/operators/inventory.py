@@ -1,8 +1,8 @@
 """Data checks and load inventories over the count table.
 
-Every check is an aggregation with map-side partial aggregation (distinct
-counts included), so a hot study, sample or group of copies is combined
-inside each task before it is shuffled. Per-batch tables hold one row per
+Checks of single genes of a sample deal the rows by sample once. All others are
+aggregations with map-side partial aggregation (distinct counts included), so a
+hot study is combined inside each task before it is shuffled. Per-batch tables hold one row per
 daily load batch and are the only windows without a partition key.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exprflow.functions.columns import clean_id, is_valid_count
+from exprflow.operators.counts import SAMPLE_KEY, by_sample
 from exprflow.operators.normalization import QcLimits, normalize_rows, sample_qc_verdict
 from exprflow.sources.tables import read_table, write_table
 
@@ -62,16 +63,22 @@ def qc_coverage(counts: DataFrame, sample_qc: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(counts: DataFrame) -> DataFrame:
-    """Cleaned (gene, sample) keys held by more than one count row."""
-    df = counts.where(F.col("gene_id").isNotNull())
-    keys = [clean_id("gene_id").alias("gene_id"), clean_id("sample_id").alias("_sample")]
-    agg = df.groupBy(*keys).agg(
+    """Cleaned (gene, sample) keys held by more than one count row.
+
+    Keys with a single row leave before distinct values are counted, which
+    multiplies the rows.
+    """
+    df = (by_sample(counts.where(F.col("gene_id").isNotNull()))
+          .withColumn("_gene", clean_id("gene_id"))
+          .withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(SAMPLE_KEY, "_gene")))
+          .where(F.col("_rows") > 1))
+    agg = df.groupBy(F.col("_gene").alias("gene_id"), F.col(SAMPLE_KEY).alias("_sample")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("sample_id", "loaded_at").alias("n_uploads"),
         F.count_distinct("raw_count").alias("n_distinct_counts"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"))
-    return agg.where(F.col("n_rows") > 1).select(
+    return agg.select(
         "gene_id", F.col("_sample").alias("sample_id"), "n_rows", "n_uploads",
         "n_distinct_counts", "first_loaded_at", "last_loaded_at")
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from exprflow.operators import inventory as inv
 from exprflow.plans import pipelines as pipe
 
 SCHEMA = ("series_id string, sample_id string, gene_id string, raw_count double, "
@@ -32,3 +33,11 @@ def test_staging_shuffles_the_counts_once(counts):
     assert _shuffles(staged) == 1
     assert sorted((r.gene_id, r.sample_id, r.raw_count) for r in staged.collect()) == [
         ("G1", "S1", 5.0), ("G1", "S2", 1.0), ("G2", "S1", 6.0)]
+
+
+def test_repeated_keys_are_counted_where_their_sample_lies(counts):
+    found = inv.duplicate_keys(counts)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Expand") < plan.index("Filter (_rows")  # the filter comes first, further down
+    assert sorted((r.gene_id, r.sample_id, r.n_rows, r.n_uploads, r.n_distinct_counts) for r in found.collect()) == [
+        ("G1", "S1", 3, 2, 2), ("G2", "S1", 2, 2, 1)]
