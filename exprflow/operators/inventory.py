@@ -89,26 +89,27 @@ def resubmitted_samples(counts: DataFrame) -> DataFrame:
     A gene counts as changed when it is present in both the latest and the
     second-latest upload and its set of valid counts differs between them.
     """
-    key = "_sample"
-    df = counts.withColumn(key, clean_id("sample_id"))
-    uploads = df.groupBy(key, "sample_id", "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
-    latest_first = Window.partitionBy(key).orderBy(F.col("loaded_at").desc(),
-                                                   F.col("sample_id").desc())
-    ranked = uploads.withColumn("_order", F.row_number().over(latest_first))
-    per_sample = ranked.groupBy(key).agg(
+    key = SAMPLE_KEY
+    uploads = (counts.select(clean_id("sample_id").alias(key), "sample_id", "loaded_at").distinct())
+    per_sample = uploads.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_uploads"),
         F.count_distinct("sample_id").alias("n_spellings"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at")).where(F.col("n_uploads") >= 2)
-    valid = df.where(is_valid_count("raw_count") & F.col("gene_id").isNotNull())
-    gene_sets = valid.groupBy(key, "sample_id", "loaded_at",
-                              clean_id("gene_id").alias("_gene")).agg(
-        F.array_sort(F.collect_set("raw_count")).alias("_values"))
-    last_two = ranked.where(F.col("_order") <= 2).select(key, "sample_id", "loaded_at", "_order")
-    compared = (gene_sets.join(last_two, on=[key, "sample_id", "loaded_at"])
-                .groupBy(key, "_gene").agg(
-                    F.max(F.when(F.col("_order") == 1, F.col("_values"))).alias("_latest"),
-                    F.max(F.when(F.col("_order") == 2, F.col("_values"))).alias("_previous")))
+    latest_first = Window.partitionBy(key).orderBy(F.col("loaded_at").desc(), F.col("sample_id").desc())
+    # Only samples with a second upload are compared gene by gene.
+    last_two = (by_sample(counts.select("sample_id", "loaded_at", "gene_id", "raw_count"))
+                .withColumn("_order", F.dense_rank().over(latest_first))
+                .withColumn("_uploads", F.max("_order").over(Window.partitionBy(key)))
+                .where((F.col("_uploads") >= 2) & (F.col("_order") <= 2)
+                       & is_valid_count("raw_count") & F.col("gene_id").isNotNull()))
+
+    def values(order: int):
+        found = F.array_sort(F.collect_set(F.when(F.col("_order") == order, F.col("raw_count"))))
+        return F.when(F.size(found) > 0, found)
+
+    compared = last_two.groupBy(key, clean_id("gene_id").alias("_gene")).agg(
+        values(1).alias("_latest"), values(2).alias("_previous"))
     changed = (compared.where(F.col("_latest").isNotNull() & F.col("_previous").isNotNull()
                               & (F.col("_latest") != F.col("_previous")))
                .groupBy(key).agg(F.count(F.lit(1)).alias("_changed")))

@@ -41,3 +41,11 @@ def test_repeated_keys_are_counted_where_their_sample_lies(counts):
     assert plan.index("Expand") < plan.index("Filter (_rows")  # the filter comes first, further down
     assert sorted((r.gene_id, r.sample_id, r.n_rows, r.n_uploads, r.n_distinct_counts) for r in found.collect()) == [
         ("G1", "S1", 3, 2, 2), ("G2", "S1", 2, 2, 1)]
+
+
+def test_resubmitted_samples_are_compared_without_a_shuffle_by_gene(counts):
+    found = inv.resubmitted_samples(counts)
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines()
+                 if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("_gene" in line for line in exchanges)
+    assert [(r.sample_id, r.n_uploads, r.n_spellings, r.n_genes_changed) for r in found.collect()] == [("S1", 2, 2, 1)]
