@@ -118,8 +118,8 @@ def test_staging_deduplicates_the_counts_once(spark, sf0001):
 
     staged = pipe.stage_all(read_landing(spark, sf0001, "expression_counts"))
     staged.collect()
-    plan = staged._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Scan parquet") == 1 or "ReusedExchange" in plan
+    plan = staged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Scan parquet") == 1 and "ReusedExchange" not in plan
 
 
 def test_drifted_tables_and_odd_values_fail_loudly(spark, scratch):
