@@ -6,8 +6,10 @@ equally far from any third one. The join uses that as follows:
 1. Documents first meet by *classes*. A document's shingles are dealt by hash
    into one class more than two similar documents can differ in shingles, so
    two similar documents have at least one class in common, whole. Sets are
-   only compared within a band of similar sizes. Documents of a band that share
-   a class, directly or through others, form a region.
+   only compared within a band of similar sizes. Most similar pairs share many
+   classes, and a set's number of classes tells how many at least. Documents of a
+   band that share that many, directly or through others, form a region; a short
+   passage in common rarely suffices.
 2. A region that is too large for one task is cut by pivots into Voronoi
    cells. A document goes to its nearest pivot's cell, and also to every cell
    whose pivot is at most twice the threshold distance further: by the
@@ -39,6 +41,10 @@ PIVOTS, CUTS, SEEDS = 8, 3, 6
 SLICE = 500
 #: Characters of text whose class keys, some two million, one task matches at once.
 BUCKET_CHARS = 20_000_000
+#: Nodes with a key in common that are paired. If more have it, all are linked to one of them instead.
+PAIRED = 8
+#: The most keys that a node may be known to share with a similar one.
+MOST_SHARED = 255
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,14 +99,21 @@ def _bands(percent: int) -> np.ndarray:
 
 
 def class_keys(shingles: np.ndarray, percent: int, bands: np.ndarray) -> dict[int, np.ndarray]:
-    """Keys by size band, of which two different but similar sets have one in common in some band.
+    """Keys by size band, of which two different but similar sets have one in common in some band."""
+    return {band: keys for band, keys, _ in classes_by_band(shingles, percent, bands)}
+
+
+def classes_by_band(shingles: np.ndarray, percent: int, bands: np.ndarray
+                    ) -> Iterator[tuple[int, np.ndarray, int]]:
+    """Size bands with the set's keys there and the number of them that a similar set shares at least.
 
     Within a band of sizes, similar sets differ in at most ``differ`` shingles.
     With more than ``differ`` non-empty classes, one class is the same in both.
     A set that leaves too many classes empty is dealt again with another seed,
-    and at the last seed its empty classes count as keys too.
+    and at the last seed its empty classes count as keys too. Such a set's number is 1.
+    Two similar sets that are dealt once share the larger of their numbers or more.
     """
-    keys, n = {}, len(shingles)
+    n = len(shingles)
     band = int(np.searchsorted(bands, n, "right")) - 1
     for b in (band, band - 1):
         if b < 0 or b < band and -(-n * percent // 100) >= bands[band]:
@@ -108,7 +121,7 @@ def class_keys(shingles: np.ndarray, percent: int, bands: np.ndarray) -> dict[in
         differ = int((bands[b + 1] - 1) * (100 - percent) // percent)
         if not differ:
             continue
-        classes, found = np.uint64(differ + 2 + differ // 8), []
+        classes, found = np.uint64(differ + 4 + differ // 4), []
         for seed in range(SEEDS):
             dealt = _mixed(shingles + np.uint64(seed + 1) * _STEP)
             at = (dealt % classes).astype(np.int64)
@@ -121,8 +134,7 @@ def class_keys(shingles: np.ndarray, percent: int, bands: np.ndarray) -> dict[in
             found.append(mixed if seed == SEEDS - 1 and not enough else mixed[full])
             if enough:
                 break
-        keys[b] = np.concatenate(found)
-    return keys
+        yield b, np.concatenate(found), len(found[0]) - differ if len(found) == 1 else 1
 
 
 def region_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -189,26 +201,87 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
-def _first_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
-    """Leave every key to the first node that has it.
+def _few_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
+    """Leave every key to ``PAIRED`` + 1 of its nodes at most, sorted by key and node.
 
-    Returns the distinct keys, their owners, and links (a, b) from every other
-    node with a key to its owner.
+    Returns the keys, their owners, and links (a, b) from every other node with a
+    key to its first owner.
     """
-    unique, first, same = np.unique(keys, return_index=True, return_inverse=True)
-    hubs = owners[first][same]
-    links = pd.DataFrame({"a": owners, "b": hubs})[owners != hubs].drop_duplicates()
-    return unique, owners[first], links
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]))[: len(keys)]
+    keys, owners = keys[new], owners[new]
+    first, _ = _groups(keys)
+    more = np.arange(len(keys)) - first > PAIRED
+    links = pd.DataFrame({"a": owners[more], "b": owners[first[more]]})
+    return keys[~more], owners[~more], _counted(links).assign(common=True)
+
+
+def _counted(links: pd.DataFrame) -> pd.DataFrame:
+    """Distinct links, each with the number of its keys."""
+    return links.groupby(["a", "b"]).size().rename("shared").reset_index()
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the sorted keys, where its equals begin and how many they are."""
+    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    sizes = np.diff(np.append(begin, len(keys)))
+    return np.repeat(begin, sizes), np.repeat(sizes, sizes)
+
+
+def _shared_keys(keys: np.ndarray, owners: np.ndarray) -> pd.DataFrame:
+    """Links (a, b) with their number of keys, from the result of :func:`_few_owners`.
+
+    ``common`` links go from each node of a key that has more than ``PAIRED`` to the first
+    of them, itself included. The others are between the nodes of a key.
+    """
+    first, sizes = _groups(keys)
+    several = sizes > 1
+    first, sizes, nodes = first[several], sizes[several], owners[several]
+    many = sizes > PAIRED
+    common = pd.DataFrame({"a": nodes[many], "b": owners[first[many]]})
+    first, nodes = first[~many], nodes[~many]
+    pairs = [np.zeros((2, 0), np.int64)]
+    for away in range(1, PAIRED):
+        same = first[away:] == first[:-away]
+        pairs.append(np.stack([nodes[away:][same], nodes[:-away][same]]))
+    a, b = np.concatenate(pairs, axis=1)
+    return pd.concat([_counted(common).assign(common=True),
+                      _counted(pd.DataFrame({"a": a, "b": b})).assign(common=False)])
+
+
+def _likely_links(found: DataFrame) -> DataFrame:
+    """Links that connect all similar nodes, but few others.
+
+    Similar nodes share at least n keys, the number in their last byte. Either half
+    of these are common keys, so that both nodes have as many common keys; or more than
+    half of n are others, which were counted for the pair.
+    """
+    links = (found.select(F.explode(F.arrays_zip("a", "b", "shared", "common")).alias("link"))
+             .select("link.*").groupBy("common", "a", "b").agg(F.sum("shared").alias("shared")))
+    a, b = (F.col(node).bitwiseAND(MOST_SHARED) for node in ("a", "b"))
+    pairs = links.where(~F.col("common") & (F.col("shared") > F.floor(F.least(a, b) / 2)))
+    common = links.where("common")
+    often = (common.groupBy("a").agg(F.sum("shared").alias("keys"))
+             .where(F.col("keys") >= F.ceil(a / 2)).select("a"))
+    return pairs.select("a", "b").union(common.join(often, "a").select("a", "b"))
+
+
+def _linked(links: pd.DataFrame, columns: dict[str, pa.DataType], **values: pa.Array) -> pa.RecordBatch:
+    """One row that holds all links."""
+    return _rows(columns, a=_one_list(links["a"]), b=_one_list(links["b"]),
+                 shared=_one_list(links["shared"]), common=_one_list(links["common"].astype(bool)), **values)
 
 
 def _described(width: int, percent: int, buckets: int):
     """Per document its set size, a hash of the set, and its class keys once per task and set.
 
-    Keys belong to nodes: a node is a set within a size band, numbered by a hash.
+    Keys belong to nodes: a node is a set within a size band, numbered by a hash
+    whose last byte is the number of keys that a similar node shares at least.
     Keys leave in rows of their own, one per slice and bucket of key values: so
-    packed, a key takes about ten bytes of a shuffle. A key that several nodes of
-    a slice share stays with one of them, its hub there, so that a very common key
-    is sent once a slice.
+    packed, a key takes about ten bytes of a shuffle. A key that many nodes of a
+    slice share stays with a few of them, so that a very common key is sent only a
+    few times a slice.
     """
     bands = _bands(percent)
 
@@ -227,8 +300,9 @@ def _described(width: int, percent: int, buckets: int):
                     new = len(s) > 0 and name not in seen and doc_id.is_valid
                     leads.append(new)
                     own = []
-                    for band, found in (class_keys(s, percent, bands) if new else {}).items():
-                        own.append(int(_signed(_mixed(value + np.uint64(band + 1) * _STEP))[0]))
+                    for band, found, least in classes_by_band(s, percent, bands) if new else ():
+                        node = int(_signed(_mixed(value + np.uint64(band + 1) * _STEP))[0])
+                        own.append(node & ~MOST_SHARED | min(least, MOST_SHARED))
                         keys.append(found)
                         owners.append(np.full(len(found), own[-1]))
                     nodes.append(own)
@@ -236,29 +310,29 @@ def _described(width: int, percent: int, buckets: int):
                         seen.add(name)
                 if len(seen) > 1_000_000:
                     seen.clear()
-                flat, hubs, links = _first_owners(np.concatenate(keys), np.concatenate(owners))
+                flat, nodes_of, links = _few_owners(np.concatenate(keys), np.concatenate(owners))
                 doc_ids = part.column("doc_id").cast(pa.int64())
                 yield _rows(bucket=pa.array(doc_ids.fill_null(0).to_numpy() % buckets), doc_id=doc_ids,
                             n_shingles=pa.array(sizes, pa.int64()), set_id=pa.array(ids, pa.int64()),
                             leads=pa.array(leads), nodes=pa.array(nodes, pa.list_(pa.int64())))
-                yield _rows(bucket=pa.array([0]), a=_one_list(links["a"]), b=_one_list(links["b"]))
+                yield _linked(links, _DOC_COLUMNS | _KEY_COLUMNS, bucket=pa.array([0]))
                 bucket = (flat % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 found, begin = np.unique(bucket[order], return_index=True)
                 ends = pa.array([*begin, len(flat)], pa.int32())
                 yield _rows(bucket=pa.array(found),
                             keys=pa.ListArray.from_arrays(ends, _signed(flat[order])),
-                            owners=pa.ListArray.from_arrays(ends, hubs[order]))
+                            owners=pa.ListArray.from_arrays(ends, nodes_of[order]))
 
     return run
 
 
 _DOC_COLUMNS = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(),
                 "leads": pa.bool_(), "nodes": pa.list_(pa.int64()), "a": pa.list_(pa.int64()),
-                "b": pa.list_(pa.int64())}
+                "b": pa.list_(pa.int64()), "shared": pa.list_(pa.int64()), "common": pa.list_(pa.bool_())}
 _KEY_COLUMNS = {"bucket": pa.int64(), "keys": pa.list_(pa.int64()), "owners": pa.list_(pa.int64())}
 _DOC_SCHEMA = ("doc_id long, n_shingles long, set_id long, leads boolean, nodes array<long>, "
-               "a array<long>, b array<long>")
+               "a array<long>, b array<long>, shared array<long>, common array<boolean>")
 _KEY_SCHEMA = "bucket long, keys array<long>, owners array<long>"
 
 
@@ -277,10 +351,10 @@ def _rows(columns: dict[str, pa.DataType] = _DOC_COLUMNS | _KEY_COLUMNS,
 
 
 def _met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass documents and links on, and add a link from each node to one that shares a key with it.
+    """Pass documents and links on, and add links between nodes that share keys.
 
-    Rows come sorted by bucket. Only a bucket's distinct keys are held, each
-    with the first node that has it.
+    Rows come sorted by bucket. Only one bucket's keys are held, each with a few
+    of the nodes that have it.
     """
     now, keys, owners = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
@@ -293,12 +367,14 @@ def _met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if a == b:
                 continue
             if buckets[a] != now:
+                yield _linked(_shared_keys(keys, owners), _DOC_COLUMNS)
                 now, keys, owners = buckets[a], keys[:0], owners[:0]
             part = packed.slice(a, b - a)
-            keys, owners, links = _first_owners(
+            keys, owners, links = _few_owners(
                 np.concatenate([keys, part.column("keys").flatten().to_numpy()]),
                 np.concatenate([owners, part.column("owners").flatten().to_numpy()]))
-            yield _rows(_DOC_COLUMNS, a=_one_list(links["a"]), b=_one_list(links["b"]))
+            yield _linked(links, _DOC_COLUMNS)
+    yield _linked(_shared_keys(keys, owners), _DOC_COLUMNS)
 
 
 def _regions(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[list, list]]:
@@ -448,8 +524,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "shingles")
     described = found.where("n_shingles is not null")
     leads = described.where("leads")
-    met = found.select(F.explode(F.arrays_zip("a", "b")).alias("link")).select("link.*")
-    regions = components(met)
+    regions = components(_likely_links(found))
     # A set that leads in several tasks has the same nodes, and so the same regions, in each.
     nodes = leads.select("doc_id", "set_id", "n_shingles", F.explode("nodes").alias("node"))
     chosen = stored(nodes.join(regions, "node").groupBy("set_id", F.col("component").alias("region"))

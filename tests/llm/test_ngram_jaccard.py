@@ -105,3 +105,18 @@ def test_links_within_a_region_connect_the_same_sets_as_all_pairs(percent):
                 group = [new if g == old else g for g in group]
             grouped.append(group)
         assert grouped[0] == grouped[1]
+
+
+def test_texts_with_only_short_passages_in_common_are_not_compared(spark, monkeypatch):
+    rng, compared, cut = random.Random(3), [], nj._cut
+
+    def counted(members, *args):
+        compared.append(members.count())
+        return cut(members, *args)
+
+    monkeypatch.setattr(nj, "_cut", counted)
+    lines = [" ".join(f"line{i}word{j}" for j in range(9)) for i in range(2)]
+    rows = [(i, "\n".join([" ".join(f"w{rng.randrange(10**6)}" for _ in range(100)), *lines]), "s", "c")
+            for i in range(300)]
+    assert all(group == i for i, (_, group) in found(spark, rows, 5, 80).items())
+    assert compared[0] < 30
