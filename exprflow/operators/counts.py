@@ -4,11 +4,15 @@ Counts are shuffled once, by cleaned sample id. A sample's rows then lie in one
 partition, where copies, upload totals and the latest upload of each gene are
 found without moving the rows again. A sample has about one row per catalog gene
 and upload, so it stays small however much the table grows. Rows of one sample
-also lie next to each other in the shuffle files, where they compress well.
+also lie next to each other in the shuffle files, where they compress well. A
+partition that looks small there can need twenty times its size in memory, so its
+size is set by rows, not by bytes.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +21,21 @@ from exprflow.functions.columns import clean_id, invalid_count_reason, is_valid_
 COUNT_COLUMNS = ["series_id", "sample_id", "gene_id", "raw_count", "loaded_at", "batch_seq"]
 #: The cleaned sample id, by which the rows are dealt to partitions.
 SAMPLE_KEY = "sample_key"
+#: Rows of a partition, on average. All steps on them together take about 0.7 GB of a task's memory.
+PARTITION_ROWS = 1_000_000
 
 
 def by_sample(counts: DataFrame) -> DataFrame:
-    """The counts with their ``sample_key``, all rows of a sample in one partition."""
-    return counts.withColumn(SAMPLE_KEY, clean_id("sample_id")).repartition(SAMPLE_KEY)
+    """The counts with their ``sample_key``, all rows of a sample in one partition.
+
+    The rows are counted first, which for a stored table takes only the files' footers.
+    """
+    keyed = counts.withColumn(SAMPLE_KEY, clean_id("sample_id"))
+    rows = counts.count()
+    if rows <= PARTITION_ROWS:
+        return keyed.repartition(SAMPLE_KEY)
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    return keyed.repartition(max(cores, math.ceil(rows / PARTITION_ROWS)), SAMPLE_KEY)
 
 
 def valid_counts(counts: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from exprflow.operators import counts as cnt
 from exprflow.operators import inventory as inv
 from exprflow.plans import pipelines as pipe
 
@@ -49,3 +51,13 @@ def test_resubmitted_samples_are_compared_without_a_shuffle_by_gene(counts):
                  if "Exchange hashpartitioning" in line]
     assert exchanges and not any("_gene" in line for line in exchanges)
     assert [(r.sample_id, r.n_uploads, r.n_spellings, r.n_genes_changed) for r in found.collect()] == [("S1", 2, 2, 1)]
+
+
+def test_partitions_are_sized_by_rows_however_small_they_look_in_bytes(spark, monkeypatch):
+    """Made-up rows of 500 samples, which compress to next to nothing."""
+    rows = spark.range(20_000).selectExpr(
+        "'A' series_id", "concat('s', id % 500) sample_id", "concat('G', id) gene_id", "1D raw_count",
+        "timestamp '2025-01-01' loaded_at", "1L batch_seq")
+    monkeypatch.setattr(cnt, "PARTITION_ROWS", 1_000)
+    sizes = pipe.stage_all(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= 20 and max(r["count"] for r in sizes) < 3_000 and sum(r["count"] for r in sizes) == 20_000
