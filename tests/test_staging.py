@@ -131,3 +131,17 @@ def test_a_table_without_usable_rows_can_be_read_and_loaded_later(spark, scratch
     assert store.read().count() == 0 and store.history().first().n_rows == 0
     pipe.run_incremental_staging(spark, counts, scratch, limits, T0)
     assert sorted(store.read().collect()) == sorted(_one_by_one(spark, counts, limits, T0).collect())
+
+
+def test_a_load_writes_only_the_samples_that_it_brings(spark, scratch):
+    # Made-up uploads: 200 samples fill all buckets, then come a new sample and a second upload of an old one.
+    rows = [("GSE1", f"S{s}", f"G{g}", float(g + s), _day(1), 1) for s in range(200) for g in range(3)]
+    rows += [("GSE1", s, f"G{g}", float(g * 9), _day(2), 2) for s in ("new", "s7") for g in range(1, 4)]
+    counts, limits = spark.createDataFrame(rows, SCHEMA), QcLimits(min_library_size=0, min_genes_detected=0)
+    pipe.run_incremental_staging(spark, counts, scratch, limits, T0, batches_per_run=1)
+    store = pipe.staged_store(spark, scratch)
+    written = spark.read.parquet(*[f for f in store.latest().folders if "/v000002-" in f])
+    assert sorted((r.sample_id, r.gene_id) for r in written.collect()) == [
+        ("NEW", "G1"), ("NEW", "G2"), ("NEW", "G3"), ("S7", "G0"), ("S7", "G1"), ("S7", "G2"), ("S7", "G3")]
+    assert sorted(store.read().collect()) == sorted(_one_by_one(spark, counts, limits, T0).collect())
+    assert [r.n_rows for r in store.history().orderBy("version").collect()] == [600, 604]
