@@ -145,3 +145,17 @@ def test_a_load_writes_only_the_samples_that_it_brings(spark, scratch):
         ("NEW", "G1"), ("NEW", "G2"), ("NEW", "G3"), ("S7", "G0"), ("S7", "G1"), ("S7", "G2"), ("S7", "G3")]
     assert sorted(store.read().collect()) == sorted(_one_by_one(spark, counts, limits, T0).collect())
     assert [r.n_rows for r in store.history().orderBy("version").collect()] == [600, 604]
+
+
+def test_tables_are_compared_for_repair_where_their_samples_lie(spark):
+    counts, limits = _batches(spark), QcLimits(min_library_size=0, min_genes_detected=0)
+    rebuilt = pipe.stage_all(counts, limits, T0)
+    current = spark.createDataFrame(stg.refresh_staging(counts, None, T0, limits).collect(), rebuilt.schema)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    repair = stg.rows_to_repair(current, rebuilt)
+    plan = repair._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("gene_id" in line.partition("(")[2].partition(")")[0] for line in exchanges)
+    assert {(r.sample_id, r.reason) for r in repair.collect()} == {("S2", "MISSING")} and repair.count() == 6
