@@ -61,3 +61,31 @@ def test_partitions_are_sized_by_rows_however_small_they_look_in_bytes(spark, mo
     monkeypatch.setattr(cnt, "PARTITION_ROWS", 1_000)
     sizes = pipe.stage_all(rows).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) >= 20 and max(r["count"] for r in sizes) < 3_000 and sum(r["count"] for r in sizes) == 20_000
+
+
+def test_updates_are_computed_once_and_written_as_they_lie(spark, tmp_path):
+    """Made-up uploads of 100 samples; then the first five come again, with one gene less and one more."""
+    def rows(samples, genes, day):
+        return spark.range(samples * 4).selectExpr(
+            "'A' series_id", "concat('S', id div 4) sample_id", f"concat('G', id % 4 + {genes}) gene_id",
+            "id + 1D raw_count", f"timestamp '2025-01-0{day}' loaded_at", f"{day}L batch_seq")
+
+    store = pipe.staged_store(spark, f"{tmp_path}/staged")
+    first = pipe.stage_all(rows(100, 0, 1), buckets=store.buckets)
+    buckets = first.groupBy(F.spark_partition_id()).agg(F.count_distinct(store._bucket_column()).alias("n"))
+    assert {r.n for r in buckets.collect()} == {1}  # so no task writes to several buckets
+    pipe.publish_updates(store, first)
+
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def noted(count):
+        computed.add(1)
+        return count
+
+    again = pipe.stage_all(rows(5, 1, 2), buckets=store.buckets)
+    pipe.publish_updates(store, again.withColumn("raw_count", noted("raw_count")))
+    assert computed.value == 20
+    found = store.read().groupBy("sample_id").agg(F.count("*").alias("n"), F.count_if(F.day("loaded_at") == 2).alias("new"))
+    assert {(r.sample_id, r.n, r.new) for r in found.collect()} == {
+        (f"S{i}", *((5, 4) if i < 5 else (4, 0))) for i in range(100)}
